@@ -15,7 +15,7 @@ from waymark.session import in_parallel
 from waymark.sources.folders import Folder
 from waymark.sources.inbox import scan_dataset_files
 from waymark.sources.keyed import KeyedTable
-from waymark.sources.master import Master, load_master, write_master_csv
+from waymark.sources.master import MASTER_CSV, Master, load_master, write_master_csv
 from waymark.sources.schemas import RAW_TABLES, VISITS, id_column
 from waymark.sources.scratch import materialize, scratch_folder
 from waymark.sources.tables import TABLE_NAMES, Tables
@@ -65,7 +65,9 @@ def stored_table(name: str, start: DataFrame, workspace: Folder) -> KeyedTable:
     return table
 
 
-def upsert_deliveries(name: str, start: DataFrame, inbox: DataFrame, workspace: Folder) -> DataFrame:
+def upsert_deliveries(
+    name: str, start: DataFrame, inbox: DataFrame, workspace: Folder
+) -> DataFrame:
     """Merge the delivered rows of one table into the stored table, and return the result.
 
     ``outcome`` tells whether this merge left a row 'inserted', 'updated' or 'unchanged'. Merging is
@@ -89,7 +91,8 @@ def refresh_master(tables: Tables, inbox: DataFrame, workspace: Folder) -> Maste
 
     The raw visits aren't read again: the dictionaries stay as they are, so a rejected visit comes
     back only through a correction, which is a whole row. Every row is then described anew, since
-    one delivery can move the statistics and the label codes of all. A stop leaves the old master.
+    one delivery can move the statistics and the label codes of all. A stop leaves the old master
+    or the new one. A CSV copy, if there is one, is rewritten afterwards.
     """
     saved = load_master(workspace).rows.select(VISITS.names).distinct()
     changes = delivered_changes(inbox, ["visits", "users", "attractions"], workspace)
@@ -108,4 +111,7 @@ def refresh_master(tables: Tables, inbox: DataFrame, workspace: Folder) -> Maste
         ],
     )
     current = replace(tables, visits=visits, users=users, attractions=attractions)
-    return rebuild_master(current, workspace)
+    master = rebuild_master(current, workspace)
+    if workspace.has(MASTER_CSV):
+        write_master_csv(master.rows, workspace)
+    return master

@@ -125,4 +125,5 @@ def rating_leakage_check(master: DataFrame) -> DataFrame:
         lambda: predictions("all_rows", examples),
         lambda: predictions("train_only", materialize(leak_free_stats(examples))),
     ]
-    return metrics.regression_metrics(union_all(in_parallel(master.sparkSession, variants)), "variant")
+    both = union_all(in_parallel(master.sparkSession, variants))
+    return metrics.regression_metrics(both, "variant")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml import Model, PipelineModel
@@ -21,10 +21,8 @@ from waymark.sources.schemas import TEXT, schema
 from waymark.sources.scratch import checkpoint_root
 from waymark.sources.versions import loading, saving
 
-# Each task exchanges statistics for every open tree node, so a task needs enough rows to be worth
-# that. A boosted tree takes so little work per row that it needs more than a forest does.
-MIN_FOREST_ROWS_PER_TASK = 10_000
-MIN_BOOSTING_ROWS_PER_TASK = 40_000
+# Each task exchanges statistics for every open tree node, and needs enough rows to be worth that.
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
 
 # Lets a forest grow a whole level of all its trees in one pass over the rows.
@@ -33,6 +31,10 @@ FOREST_RESOURCES = {"maxMemoryInMB": 512, "cacheNodeIds": True}
 DESCRIPTION = schema(name=TEXT, features=ArrayType(TEXT), classes=ArrayType(TEXT))
 
 
+def _feature_vector(features: Sequence[str]) -> Column:
+    return array_to_vector(feature_array(features)).alias("features")
+
+
 @dataclass(frozen=True)
 class Predictor:
     """A fitted pipeline with its name, its ordered features and, if it classifies, its classes."""
@@ -44,56 +46,56 @@ class Predictor:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``model_name`` and MLlib's output columns to rows that have the features."""
-        inputs = rows.withColumn("features", array_to_vector(feature_array(self.features)))
+        inputs = rows.select("*", _feature_vector(self.features))
         return self.pipeline.transform(inputs).withColumn("model_name", F.lit(self.name))
 
 
-@dataclass(frozen=True)
+@dataclass
 class TrainingSet:
-    """Checkpointed ``features`` and ``label`` rows that several estimators can share."""
+    """Stored training rows with their ``label`` column, which several estimators can share.
+
+    ``leading`` names the features on which trees tend to split first.
+    """
 
     rows: DataFrame
-    size: int
     features: Sequence[str]
-    classes: Sequence[str]
-
-    def for_boosting(self) -> DataFrame:
-        """The same rows in as many partitions as suit boosting."""
-        return self.rows.coalesce(math.ceil(self.size / MIN_BOOSTING_ROWS_PER_TASK))
+    leading: Sequence[str]
+    classes: Sequence[str] = ()
+    size: int = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.size = self.rows.count()
+        if self.size == 0:
+            raise ValueError("There are no training rows to fit a model to.")
+
+    def as_vectors(self) -> DataFrame:
+        """The ``features`` and ``label`` that MLlib takes."""
+        return self.rows.select(_feature_vector(self.features), "label")
+
+    def for_trees(self, concurrent_fits: int = 1) -> DataFrame:
+        """The same in even partitions, checkpointed for the many passes that trees make.
+
+        Rows are sorted within their partitions, so that a seed always draws the same bootstrap
+        samples. The leading features come first: successive rows then fall into the same nodes,
+        whose statistics stay in the processor's cache.
+        """
+        spark = self.rows.sparkSession
+        cores = min(self.size / MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+        tasks = math.ceil(max(cores / concurrent_fits, self.size / MAX_ROWS_PER_TASK))
+        checkpoint_root(spark)
+        return (
+            self.rows.select(*self.features, "label")
+            .repartition(tasks)
+            .sortWithinPartitions(*self.leading, *self.features, "label")
+            .select(_feature_vector(self.features), "label")
+            .checkpoint()
+        )
 
     def predictor(self, name: str, *models: Model) -> Predictor:
         """Bundle models that were fitted to these rows."""
         return Predictor(name, self.features, self.classes, PipelineModel(list(models)))
 
 
-def training_set(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: Column,
-    leading: Sequence[str],
-    classes: Sequence[str] = (),
-) -> TrainingSet:
-    """Lay out rows for training.
-
-    Rows are sorted within their partitions, so that a seed always draws the same bootstrap samples.
-    The sort starts with the ``leading`` features, on which trees split first: successive rows then
-    fall into the same nodes, whose statistics stay in the processor's cache.
-    """
-    spark, size = rows.sparkSession, rows.count()
-    if size == 0:
-        raise ValueError("There are no training rows to fit a model to.")
-    worthwhile = min(math.ceil(size / MIN_FOREST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    tasks = max(worthwhile, math.ceil(size / MAX_ROWS_PER_TASK))
-    examples = (
-        rows.select(*features, label)
-        .repartition(tasks)
-        .sortWithinPartitions(*leading, *features, "label")
-        .select(array_to_vector(feature_array(features)).alias("features"), "label")
-    )
-    checkpoint_root(spark)
-    return TrainingSet(examples.checkpoint(), size, tuple(features), tuple(classes))
-
-
 def feature_importance(spark: SparkSession, predictor: Predictor) -> DataFrame:
     """Each feature's share of the impurity decrease in a model's trees, ranked.
 
@@ -130,4 +132,5 @@ def load_model(folder: Folder) -> tuple[Predictor, DataFrame]:
     with loading(folder, "model") as version:
         name, features, classes = version.read("description", DESCRIPTION).first()
         pipeline = PipelineModel.load((version / "pipeline").path)
-        return Predictor(name, tuple(features), tuple(classes), pipeline), load_vocabularies(version)
+        predictor = Predictor(name, tuple(features), tuple(classes), pipeline)
+        return predictor, load_vocabularies(version)

@@ -19,7 +19,7 @@ from waymark.operators.sizing import reusable, spread
 from waymark.operators.tallies import as_stats, attraction_stats, label_counts, tally, user_stats
 from waymark.sources import schemas
 from waymark.sources.master import Master
-from waymark.sources.scratch import materialize
+from waymark.sources.scratch import materialize, materialize_all
 from waymark.sources.tables import Tables
 
 PREVIEW_COLUMNS = (
@@ -36,53 +36,72 @@ PREVIEW_COLUMNS = (
 )
 
 
-def visits_per_user(valid: DataFrame, tables: Tables) -> DataFrame:
-    """A tally per ``user_id``, null and unlisted ones included, with the user's filled home."""
-    users = tally(valid, "user_id").join(tables.users, "user_id", "left")
+def _tallies_with(valid: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return tally(valid, key).join(table, key, "left")
+
+
+def _with_homes(users: DataFrame, tables: Tables) -> DataFrame:
     return fill_missing(resolve_geography(users, tables))
 
 
-def visits_per_attraction(valid: DataFrame, tables: Tables) -> DataFrame:
-    """A tally per ``attraction_id``, null and unlisted ones included, with its filled details."""
-    attractions = tally(valid, "attraction_id").join(tables.attractions, "attraction_id", "left")
-    return fill_missing(lookup(attractions, attraction_type_id=tables.attraction_types))
+def _with_types(attractions: DataFrame, attraction_types: DataFrame) -> DataFrame:
+    return fill_missing(lookup(attractions, attraction_type_id=attraction_types))
 
 
-def category_counts(valid: DataFrame, tables: Tables) -> DataFrame:
-    """Valid visits per label of the five categorical columns, without joining single visits."""
+def _labels(calendar: DataFrame, users: DataFrame, attractions: DataFrame) -> DataFrame:
     return union_all(
         [
-            label_counts(with_seasons(valid), "visit_mode_name", "season"),
-            label_counts(visits_per_user(valid, tables), "user_continent", "user_region"),
-            label_counts(visits_per_attraction(valid, tables), "attraction_type"),
+            label_counts(with_seasons(calendar), "visit_mode_name", "season"),
+            label_counts(users, "user_continent", "user_region"),
+            label_counts(attractions, "attraction_type"),
         ]
     )
 
 
+def visits_per_user(valid: DataFrame, tables: Tables) -> DataFrame:
+    """A tally per ``user_id``, null and unlisted ones included, with the user's filled home."""
+    return _with_homes(_tallies_with(valid, tables.users, "user_id"), tables)
+
+
+def visits_per_attraction(
+    valid: DataFrame, attractions: DataFrame, attraction_types: DataFrame
+) -> DataFrame:
+    """A tally per ``attraction_id``, null and unlisted ones included, with its filled details."""
+    return _with_types(_tallies_with(valid, attractions, "attraction_id"), attraction_types)
+
+
+def category_counts(tables: Tables, ranges: Ranges = VALID_RANGES) -> DataFrame:
+    """Valid visits per label of the five categorical columns, without joining single visits."""
+    valid = valid_visits(tables.visits, tables.visit_modes, ranges)
+    attractions = visits_per_attraction(valid, tables.attractions, tables.attraction_types)
+    return _labels(valid, visits_per_user(valid, tables), attractions)
+
+
 def build_master(tables: Tables, ranges: Ranges = VALID_RANGES) -> Master:
     """Join and clean the raw tables, and add seasons, statistics and label codes.
 
-    The statistics are joined to the users and the attractions first, and reach the visits along
-    with them. However large the tables are, whole visits are shuffled at most twice.
+    The visits are tallied per user and per attraction once. The vocabularies come from those
+    tallies, and the statistics reach the visits in the same joins as the users and attractions
+    themselves. However large the tables are, whole visits are shuffled at most twice.
     """
     valid = valid_visits(tables.visits, tables.visit_modes, ranges)
-    vocabularies = materialize(fit_vocabularies(category_counts(valid, tables)))
-
-    def with_stats(table: DataFrame, entity: str) -> DataFrame:
-        key = f"{entity}_id"
-        return reusable(as_stats(tally(valid, key), entity).join(table, key, "left"))
-
-    enriched = replace(
-        tables,
-        users=with_stats(tables.users, "user"),
-        attractions=with_stats(tables.attractions, "attraction"),
+    calendar, users, attractions = materialize_all(
+        tally(valid, "visit_mode_name", "visit_month"),
+        _tallies_with(valid, tables.users, "user_id"),
+        _tallies_with(valid, tables.attractions, "attraction_id"),
     )
-    rows = apply_encoding(complete_visits(spread(valid), enriched), vocabularies)
+    homes, types = _with_homes(users, tables), _with_types(attractions, tables.attraction_types)
+    vocabularies = materialize(fit_vocabularies(_labels(calendar, homes, types)))
+    with_stats = replace(
+        tables, users=as_stats(users, "user"), attractions=as_stats(attractions, "attraction")
+    )
+    rows = apply_encoding(complete_visits(spread(valid), with_stats), vocabularies)
     return Master(rows.select(schemas.MASTER.names), vocabularies)
 
 
-def preview(valid: DataFrame, tables: Tables, n: int = 3) -> DataFrame:
+def preview(tables: Tables, n: int = 3, ranges: Ranges = VALID_RANGES) -> DataFrame:
     """The main columns of the master's first ``n`` rows by id, without building the rest."""
+    valid = valid_visits(tables.visits, tables.visit_modes, ranges)
     first = materialize(valid.orderBy("transaction_id").limit(n))
 
     def visits_sharing(key: str) -> DataFrame:

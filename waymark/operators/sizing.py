@@ -6,7 +6,7 @@ from waymark.sources.scratch import materialize
 
 # Stored bytes that are worth a task of their own, and that the file source gives one by itself.
 MIN_TASK_BYTES = 256 * 1024
-FULL_TASK_BYTES = 16 * 1024 * 1024
+FULL_TASK_BYTES = 2 * 1024 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -30,7 +30,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare rows for several uses: store them, unless their input is too small for that to pay."""
+    """Store rows that have several uses, unless their input is too small for that to pay."""
     return rows if fits_broadcast(rows) else materialize(rows)
 
 

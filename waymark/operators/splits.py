@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.operators.joins import lookup
-from waymark.operators.sizing import input_bytes, reusable
+from waymark.operators.sizing import input_bytes, reusable, spread
+from waymark.sources.scratch import materialize
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -59,9 +60,9 @@ def stratified_split(
     counted per range of digests, and only the range in which its quota runs out is sorted. There
     are about as many ranges as ids in each.
     """
-    digits = min(math.ceil(math.log(max(input_bytes(rows), 2), 16) / 2), MAX_RANGE_DIGITS)
+    digits = min(int(math.log(max(input_bytes(rows), 16**2), 16) / 2), MAX_RANGE_DIGITS)
     place = F.struct(_digest(key, seed).alias("digest"), F.col(key).alias("id"))
-    ids = rows.select(label, key, F.substring(_digest(key, seed), 1, digits).alias("range"))
+    ids = spread(rows.select(label, key)).withColumn("range", _digest(key, seed).substr(1, digits))
 
     per_label = Window.partitionBy(label)
     quota = F.floor(F.sum("size").over(per_label) * test_share + 0.5)
@@ -82,4 +83,4 @@ def stratified_split(
         .select(label, place.alias("cutoff"))
     )
     side = _side(place <= F.col("cutoff"))
-    return lookup(rows, **{label: reusable(cutoffs)}).select(*rows.columns, side.alias("side"))
+    return lookup(rows, **{label: materialize(cutoffs)}).select(*rows.columns, side.alias("side"))

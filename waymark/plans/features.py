@@ -5,19 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.operators import baselines, features, metrics, splits
 from waymark.operators.encoding import fit_vocabularies
 from waymark.operators.master import category_counts
-from waymark.operators.sizing import spread
 from waymark.plans import inputs
 from waymark.sources.scratch import materialize
 from waymark.sources.tables import read_table, read_tables
 
 
 def _split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = inputs.valid(spark, data_dir).select("transaction_id", "user_id", "attraction_id", "rating")
-    return splits.holdout_split(valid)
+    return splits.holdout_split(inputs.valid(spark, data_dir))
 
 
 def _baseline_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = inputs.valid(spark, data_dir).select("transaction_id", "user_id", "visit_mode_name", "rating")
+    valid = inputs.valid(spark, data_dir)
     return baselines.usual_mode_predictions(splits.stratified_split(valid))
 
 
@@ -39,7 +37,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen model inputs of each trip request, in the master's label codes."""
-    labels = category_counts(inputs.valid(spark, data_dir), read_tables(spark, data_dir))
+    labels = category_counts(read_tables(spark, data_dir))
     requests = read_table(spark, data_dir, "trip_requests")
     return features.request_features(requests, materialize(fit_vocabularies(labels)))
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.jobs.recommender import save_recommender
 from waymark.operators.cleaning import valid_visits
 from waymark.operators.master import build_master, visits_per_attraction, visits_per_user
+from waymark.operators.sizing import reusable
 from waymark.recommend.lists import asking_users
 from waymark.sources.folders import Folder
 from waymark.sources.master import Master, save_master
@@ -20,17 +21,24 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally of valid visits per user, with the user's home."""
-    return visits_per_user(valid(spark, data_dir), read_tables(spark, data_dir))
+    tables = read_tables(spark, data_dir)
+    return visits_per_user(valid_visits(tables.visits, tables.visit_modes), tables)
 
 
-def per_attraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tally of valid visits per attraction, with its name and type."""
-    return visits_per_attraction(valid(spark, data_dir), read_tables(spark, data_dir))
+def per_attraction(
+    spark: SparkSession, data_dir: str, visits: DataFrame | None = None
+) -> DataFrame:
+    """The tally per attraction, with its name and type, of the given or else all valid visits."""
+    return visits_per_attraction(
+        valid(spark, data_dir) if visits is None else visits,
+        read_table(spark, data_dir, "attractions"),
+        read_table(spark, data_dir, "attraction_types"),
+    )
 
 
 def askers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who asked for recommendations."""
-    return asking_users(read_table(spark, data_dir, "recommendation_requests"))
+    return reusable(asking_users(read_table(spark, data_dir, "recommendation_requests")))
 
 
 def master(spark: SparkSession, data_dir: str) -> Master:

@@ -7,9 +7,9 @@ from waymark.jobs import recommender
 from waymark.models.predictor import Predictor
 from waymark.models.rating import fit_linear_regression, rating_examples, rating_training_set
 from waymark.operators.joins import union_all
-from waymark.operators.master import visits_per_attraction
+from waymark.operators.sizing import reusable, spread
 from waymark.operators.splits import holdout_split, training_rows
-from waymark.operators.tallies import attraction_stats
+from waymark.operators.tallies import attraction_stats, tally
 from waymark.plans import inputs
 from waymark.recommend import (
     collaborative,
@@ -24,26 +24,23 @@ from waymark.recommend import (
 from waymark.recommend.expected_rating import with_predicted_rating
 from waymark.session import in_parallel
 from waymark.sources.master import Master
-from waymark.sources.scratch import materialize, open_workspace
-from waymark.sources.tables import read_table, read_tables
+from waymark.sources.scratch import materialize, materialize_all, open_workspace
+from waymark.sources.tables import read_table
 
 # The share by which an approximate content score may fall short of the best possible.
 CONTENT_TOLERANCE = 5e-5
 
+# The raters that an approximate neighbour search looks at per band of a crowded attraction.
+APPROXIMATE_BAND_LIMIT = 256
+
 
 def _rating_matrix(visits: DataFrame) -> DataFrame:
     return interactions.user_item_ratings(interactions.active_interactions(visits))
 
 
 def _content_model(spark: SparkSession, data_dir: str) -> content.ContentModel:
-    pairs, profiles = in_parallel(
-        spark,
-        [
-            lambda: materialize(interactions.pair_tallies(inputs.valid(spark, data_dir))),
-            lambda: materialize(item_profiles(spark, data_dir)),
-        ],
-    )
-    return content.ContentModel.of(pairs, profiles)
+    pairs = interactions.pair_tallies(inputs.valid(spark, data_dir))
+    return content.ContentModel.of(*materialize_all(pairs, item_profiles(spark, data_dir)))
 
 
 def _recommender(spark: SparkSession, data_dir: str, users: DataFrame | None) -> hybrid.Recommender:
@@ -75,7 +72,8 @@ def nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the 20 most similar users of every user, at a bounded cost per rating."""
-    return neighbours.nearest_users(materialize(user_item_ratings(spark, data_dir)), exact=False)
+    ratings = materialize(user_item_ratings(spark, data_dir))
+    return neighbours.nearest_users(ratings, band_limit=APPROXIMATE_BAND_LIMIT)
 
 
 def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +112,8 @@ def recommend_collaborative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten attractions for each asking user, by their likeness to those that the user rated."""
-    return content.recommend_content(_content_model(spark, data_dir), inputs.askers(spark, data_dir))
+    askers = inputs.askers(spark, data_dir)
+    return content.recommend_content(_content_model(spark, data_dir), askers)
 
 
 def approx_recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +134,8 @@ def recommend_all_users(
 ) -> DataFrame:
     """Store and return the ten hybrid recommendations of every listed or visiting user."""
     visitors = inputs.valid(spark, data_dir).select("user_id")
-    users = lists.asking_users(read_table(spark, data_dir, "users").select("user_id").union(visitors))
+    listed = read_table(spark, data_dir, "users").select("user_id")
+    users = lists.asking_users(listed.union(visitors))
     model, users = in_parallel(
         spark, [lambda: _recommender(spark, data_dir, None), lambda: materialize(users)]
     )
@@ -161,11 +161,11 @@ def serve_recommendations(
 
 def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each method, built from training visits only, foresees the held-out ones."""
-    visits = materialize(holdout_split(inputs.valid(spark, data_dir)).select(*interactions.PAIR, "rating", "side"))
+    split = holdout_split(spread(inputs.valid(spark, data_dir)))
+    visits = materialize(tally(split, *interactions.PAIR, "side"))
     train, targets = training_rows(visits), materialize(evaluation.held_out_targets(visits))
-    users = lists.asking_users(targets)
-    attractions = visits_per_attraction(train, read_tables(spark, data_dir))
-    model = hybrid.fit_recommender(train, attractions, users)
+    users = reusable(lists.asking_users(targets))
+    model = hybrid.fit_recommender(train, inputs.per_attraction(spark, data_dir, train), users)
     return evaluation.evaluate_lists(hybrid.recommend_by_every_method(model, users), targets)
 
 

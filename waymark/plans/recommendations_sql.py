@@ -16,7 +16,7 @@ def _steps(
     visits: str = CLEAN_VISITS,
     cold_pool: str = "active",
 ) -> str:
-    """Every step from ``visits`` to the lists of ``jobs``, which have a key, a user and a length."""
+    """Every step from ``visits`` to the lists of ``jobs``: a key, a user and a length each."""
     return f"""
     WITH seen AS MATERIALIZED ({visits}), jobs AS ({jobs}),
     active AS (
@@ -33,7 +33,8 @@ def _steps(
       WHERE a.user_id IN (SELECT user_id FROM jobs) GROUP BY 1, 2),
     neighbours AS (
       SELECT user_id, row_number() OVER (
-               PARTITION BY user_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS ranking,
+               PARTITION BY user_id
+               ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS ranking,
              neighbour_id, similarity
       FROM user_cosines QUALIFY ranking <= 20),
     profiles AS (
@@ -42,7 +43,8 @@ def _steps(
              (dense_rank() OVER (ORDER BY attraction_type) - 1)::INT AS type_code,
              coalesce((n - min(n) OVER ()) / nullif(max(n) OVER () - min(n) OVER (), 0), 0)
                AS scaled_visits,
-             coalesce((mean - min(mean) OVER ()) / nullif(max(mean) OVER () - min(mean) OVER (), 0), 0)
+             coalesce((mean - min(mean) OVER ())
+                      / nullif(max(mean) OVER () - min(mean) OVER (), 0), 0)
                AS scaled_rating
       FROM (SELECT attraction_id, attraction_name, attraction_type,
                    count(*) AS n, avg(rating) AS mean

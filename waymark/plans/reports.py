@@ -8,10 +8,10 @@ from waymark.operators.cleaning import fill_missing, with_seasons
 from waymark.operators.encoding import fit_vocabularies
 from waymark.operators.joins import lookup
 from waymark.operators.master import category_counts
-from waymark.operators.sizing import reusable, spread
+from waymark.operators.sizing import spread
 from waymark.operators.tallies import attach_entity_stats
 from waymark.plans import inputs
-from waymark.sources.tables import read_tables
+from waymark.sources.tables import read_table, read_tables
 
 
 def exploration_report(
@@ -66,8 +66,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modal_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest mode, attraction type and continent, each with its number of visits."""
-    valid = inputs.valid(spark, data_dir)
-    return reports.modal_categories(category_counts(valid, read_tables(spark, data_dir)))
+    return reports.modal_categories(category_counts(read_tables(spark, data_dir)))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +101,7 @@ def top_attractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continents, attraction types and modes that a trip request may choose from."""
-    labels = category_counts(inputs.valid(spark, data_dir), read_tables(spark, data_dir))
+    labels = category_counts(read_tables(spark, data_dir))
     return reports.category_domains(fit_vocabularies(labels))
 
 
@@ -118,8 +117,9 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user who asked for recommendations: how much they rated, and the first ten."""
-    tables, askers = read_tables(spark, data_dir), reusable(inputs.askers(spark, data_dir))
+    attractions = read_table(spark, data_dir, "attractions")
+    types = read_table(spark, data_dir, "attraction_types")
+    askers = inputs.askers(spark, data_dir)
     visits = lookup(inputs.valid(spark, data_dir), "left_semi", user_id=askers)
-    visits = lookup(visits, attraction_id=tables.attractions)
-    visits = lookup(visits, attraction_type_id=tables.attraction_types)
-    return reports.user_history(fill_missing(visits))
+    named = lookup(lookup(visits, attraction_id=attractions), attraction_type_id=types)
+    return reports.user_history(fill_missing(named))

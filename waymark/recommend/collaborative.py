@@ -11,7 +11,13 @@ from waymark.operators.joins import lookup, union_all
 from waymark.operators.ranking import first_per_key, top_per_group, with_position
 from waymark.operators.sizing import reusable
 from waymark.operators.tallies import attraction_stats
-from waymark.recommend.interactions import PAIR, active_interactions, user_item_ratings
+from waymark.recommend.interactions import (
+    MIN_SUPPORT,
+    PAIR,
+    Support,
+    active_interactions,
+    user_item_ratings,
+)
 from waymark.recommend.lists import LIST_LENGTH, cold_start_recommend, rank_top_n
 from waymark.recommend.neighbours import nearest_users
 from waymark.session import in_parallel
@@ -31,14 +37,17 @@ class CollaborativeModel(NamedTuple):
 
 
 def fit_collaborative(
-    visits: DataFrame, users: DataFrame | None = None, store: Folder | None = None
+    visits: DataFrame,
+    users: DataFrame | None = None,
+    store: Folder | None = None,
+    support: Support = MIN_SUPPORT,
 ) -> CollaborativeModel:
     """Build the model from valid visits or their tallies, as tables in ``store`` or in scratch.
 
     With ``users``, neighbours are found for them only, and nobody else may be asked about.
     """
     store = store or scratch_folder(visits.sparkSession)
-    active = active_interactions(visits)
+    active = active_interactions(visits, support)
 
     def matrix() -> tuple[DataFrame, DataFrame]:
         ratings = store.write("user_item_ratings", user_item_ratings(active))
@@ -67,15 +76,16 @@ def recommend_collaborative(
     """
     lengths = reusable(model.ratings.groupBy("user_id").agg(F.count("*").alias("length")))
     # Among this many attractions, at least n are new to the user.
-    known = users.join(lengths, "user_id").select("user_id", (F.col("length") + n).alias("enough"))
+    enough = (F.col("length") + n).alias("enough")
+    known = reusable(users.join(lengths, "user_id").select("user_id", enough))
     weight = F.col("similarity") / F.sum("similarity").over(Window.partitionBy("user_id"))
     advisers = model.neighbours.join(known, "user_id").withColumn("weight", weight)
 
-    prolific = lengths.where(F.col("length") > long_list).withColumnRenamed("user_id", "neighbour_id")
+    prolific = lengths.where(F.col("length") > long_list).toDF("neighbour_id", "length")
     if prolific.isEmpty():
         scores = _scores(model, known, advisers)
     else:
-        scores = _scores_with_prolific(model, known, advisers, prolific, long_list)
+        scores = _scores_with_prolific(model, known, advisers, reusable(prolific), long_list)
 
     newcomers = users.join(lengths, "user_id", "left_anti")
     cold = cold_start_recommend(model.items if pool is None else pool, newcomers, n)
@@ -86,6 +96,18 @@ def _opinions(model: CollaborativeModel) -> DataFrame:
     return model.ratings.withColumnRenamed("user_id", "neighbour_id")
 
 
+def _fillers(model: CollaborativeModel, known: DataFrame) -> DataFrame:
+    """For each user, enough of the attractions with the lowest ids. Long runs go to many tasks."""
+    first, enough = F.col("first"), F.col("enough")
+    positions = (
+        known.withColumn("first", F.explode(F.sequence(F.lit(1), enough, F.lit(LONG_LIST))))
+        .repartition("user_id", "first")
+        .withColumn("last", F.least(first + LONG_LIST - 1, enough))
+        .withColumn("position", F.explode(F.sequence("first", "last")))
+    )
+    return lookup(positions, "inner", position=model.items.select("position", "attraction_id"))
+
+
 def _scores(
     model: CollaborativeModel, known: DataFrame, advisers: DataFrame, *more: DataFrame
 ) -> DataFrame:
@@ -99,13 +121,11 @@ def _scores(
         return rows.select(*PAIR, score.alias("score"), F.lit(rated).alias("rated"))
 
     advice = lookup(advisers, "inner", neighbour_id=_opinions(model))
-    positions = known.withColumn("position", F.explode(F.sequence(F.lit(1), "enough")))
-    fillers = lookup(positions, "inner", position=model.items.select("position", "attraction_id"))
-    rated = model.ratings.join(known, "user_id", "left_semi")
+    rated = lookup(model.ratings, "left_semi", user_id=known)
     ballots = [
         votes(advice, F.col("weight") * F.col("avg_rating")),
         votes(rated, F.lit(0.0), rated=True),
-        *(votes(candidates, F.lit(0.0)) for candidates in (fillers, *more)),
+        *(votes(candidates, F.lit(0.0)) for candidates in (_fillers(model, known), *more)),
     ]
     totals = union_all(ballots).groupBy(*PAIR).agg(
         F.sum("score").alias("score"), F.bool_or("rated").alias("rated")
@@ -127,8 +147,9 @@ def _scores_with_prolific(
     rating of every candidate is looked up afterwards.
     """
     eligible = advisers.where(F.col("enough") <= long_list).join(prolific, "neighbour_id")
-    consulted = materialize(first_per_key(eligible, ["user_id"], [F.desc("length"), "neighbour_id"]))
-    opinions = _opinions(model).join(prolific, "neighbour_id", "left_semi")
+    longest_first = [F.desc("length"), "neighbour_id"]
+    consulted = materialize(first_per_key(eligible, ["user_id"], longest_first))
+    opinions = lookup(_opinions(model), "left_semi", neighbour_id=prolific)
     favourites = top_per_group(
         opinions, ["neighbour_id"], [F.desc("avg_rating"), "attraction_id"], long_list
     )

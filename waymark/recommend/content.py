@@ -12,7 +12,7 @@ from waymark.functions.ratings import MAX_RATING
 from waymark.operators.encoding import apply_encoding, fit_vocabularies, minmax_scale
 from waymark.operators.joins import lookup
 from waymark.operators.ranking import top_per_group
-from waymark.operators.sizing import reusable, spread
+from waymark.operators.sizing import reusable
 from waymark.operators.tallies import as_stats
 from waymark.recommend.interactions import PAIR
 from waymark.recommend.lists import LIST_LENGTH, cold_start_recommend, exclude_visited, rank_top_n
@@ -45,7 +45,8 @@ def item_profiles(attractions: DataFrame) -> DataFrame:
     scaled = minmax_scale(
         stats, scaled_visits="attraction_visit_count", scaled_rating="attraction_avg_rating"
     )
-    return apply_encoding(scaled, reusable(fit_vocabularies(types.distinct())), ["attraction_type"]).select(
+    codes = reusable(fit_vocabularies(types.distinct()))
+    return apply_encoding(scaled, codes, ["attraction_type"]).select(
         "attraction_id",
         "attraction_name",
         "attraction_type",
@@ -68,8 +69,8 @@ def _unit_vectors(profiles: DataFrame) -> DataFrame:
 def similar_attractions(profiles: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """The ``n`` other attractions whose profiles are most like each attraction's, by cosine."""
     vectors = _unit_vectors(profiles)
-    hits = top_dot_products(spread(vectors).withColumn("wanted", F.lit(n + 1)), vectors)
-    others = hits.where(F.col("id") != F.col("item_id"))
+    hits = top_dot_products(vectors.withColumn("wanted", F.lit(n + 1)), vectors)
+    others = hits.where(F.col("id") != F.col("member_id"))
     others = others.toDF("attraction_id", "other_attraction_id", "similarity")
     order = [rank_key("similarity").desc(), "other_attraction_id"]
     return top_per_group(others, ["attraction_id"], order, n).select(
@@ -88,7 +89,7 @@ def score_history(model: ContentModel, n: int = LIST_LENGTH, tolerance: float =
     weight = F.col("rating_sum") / MAX_RATING
     taste = F.array(*(F.sum(weight * F.col("vector")[axis]) for axis in range(len(PROFILE_VECTOR))))
     tastes = (
-        lookup(model.history, "inner", attraction_id=vectors.withColumnRenamed("id", "attraction_id"))
+        lookup(model.history, "inner", attraction_id=vectors.toDF("attraction_id", "vector"))
         .groupBy(F.col("user_id").alias("id"))
         .agg(taste.alias("vector"), (F.count("*") + n).alias("wanted"))
     )
@@ -97,8 +98,8 @@ def score_history(model: ContentModel, n: int = LIST_LENGTH, tolerance: float =
 
 
 def recommend_content(model: ContentModel, users: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """A list for each of the distinct users; the best-rated attractions for those without history."""
-    history = model.history.join(users, "user_id", "left_semi")
+    """A list for each of the distinct users. Those without history get the best-rated."""
+    history = reusable(lookup(model.history, "left_semi", user_id=users))
     newcomers = users.join(history.select("user_id").distinct(), "user_id", "left_anti")
     lists = score_history(model._replace(history=history), n)
     return lists.unionByName(cold_start_recommend(model.profiles, newcomers, n))

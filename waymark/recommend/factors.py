@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +11,19 @@ from pyspark.sql import functions as F
 from waymark.operators.joins import lookup
 from waymark.operators.ranking import with_position
 from waymark.operators.splits import SEED
+from waymark.recommend.interactions import PAIR
 from waymark.recommend.lists import LIST_LENGTH, exclude_visited, rank_top_n
 from waymark.recommend.vector_search import top_dot_products
-from waymark.session import in_parallel, task_count
-from waymark.sources.scratch import materialize
+from waymark.session import in_parallel
+from waymark.sources.scratch import materialize_all
 
 
 def fit_factors(
     ratings: DataFrame,
-    rank: int = 16,
+    rank: int = 32,
     iterations: int = 10,
-    regularization: float = 0.1,
-    confidence: float = 1.0,
+    regularization: float = 0.5,
+    confidence: float = 3.0,
 ) -> list[DataFrame]:
     """Learn vectors for the users and for the attractions of a stored rating matrix.
 
@@ -29,13 +32,11 @@ def fit_factors(
     the ``count`` of ratings. MLlib takes 32-bit ids, so both sides are numbered first.
     """
     spark = ratings.sparkSession
-    users, items = in_parallel(
-        spark,
-        [
-            lambda: with_position(ratings.groupBy(F.col("user_id").alias("id")).count(), "id"),
-            lambda: with_position(ratings.groupBy(F.col("attraction_id").alias("id")).count(), "id"),
-        ],
-    )
+
+    def numbered_ids(key: str) -> DataFrame:
+        return with_position(ratings.groupBy(F.col(key).alias("id")).count(), "id")
+
+    users, items = in_parallel(spark, [partial(numbered_ids, key) for key in PAIR])
     numbered = lookup(
         ratings,
         user_id=users.select("id", "position").toDF("user_id", "user"),
@@ -55,16 +56,15 @@ def fit_factors(
     def vectors(ids: DataFrame, factors: DataFrame) -> DataFrame:
         found = ids.join(factors.withColumnRenamed("id", "position"), "position")
         vector = F.col("features").cast("array<double>")
-        return materialize(found.select("id", vector.alias("vector"), "count"))
+        return found.select("id", vector.alias("vector"), "count")
 
-    return in_parallel(
-        spark, [lambda: vectors(users, model.userFactors), lambda: vectors(items, model.itemFactors)]
-    )
+    return materialize_all(vectors(users, model.userFactors), vectors(items, model.itemFactors))
 
 
 def recommend_latent_factors(ratings: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """For every user of a stored rating matrix, the unrated attractions with the best dot product."""
+    """For every user of a stored rating matrix, the unrated attractions that score best."""
+    if ratings.isEmpty():
+        return rank_top_n(ratings.withColumnRenamed("avg_rating", "score"), n)
     users, items = fit_factors(ratings)
-    queries = users.repartition(task_count(ratings.sparkSession), "id")
-    hits = top_dot_products(queries.withColumn("wanted", F.col("count") + n), items)
+    hits = top_dot_products(users.withColumn("wanted", F.col("count") + n), items)
     return rank_top_n(exclude_visited(hits.toDF("user_id", "attraction_id", "score"), ratings), n)

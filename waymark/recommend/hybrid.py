@@ -16,7 +16,7 @@ from waymark.recommend.collaborative import (
     recommend_collaborative,
 )
 from waymark.recommend.content import ContentModel, item_profiles, recommend_content
-from waymark.recommend.interactions import PAIR, pair_tallies
+from waymark.recommend.interactions import MIN_SUPPORT, Support, pair_tallies
 from waymark.recommend.lists import LIST_COLUMNS, LIST_LENGTH, best_first
 from waymark.session import in_parallel
 from waymark.sources.folders import Folder
@@ -24,7 +24,8 @@ from waymark.sources.scratch import materialize, scratch_folder
 
 COLLABORATIVE, CONTENT, HYBRID = METHODS = ("collaborative", "content", "hybrid")
 
-# The shares of the collaborative and the content score in a blend.
+# The two scores that are blended, and their shares.
+SIDES = ("collab_score", "content_score")
 WEIGHTS = (0.6, 0.4)
 
 # A blend draws on lists that are this many times as long as its own.
@@ -43,16 +44,17 @@ def fit_recommender(
     attractions: DataFrame,
     users: DataFrame | None = None,
     store: Folder | None = None,
+    support: Support = MIN_SUPPORT,
 ) -> Recommender:
     """Build both models from valid visits and their tally per named attraction.
 
-    ``users`` and ``store`` are as in ``fit_collaborative``.
+    The other arguments are those of ``fit_collaborative``.
     """
     store = store or scratch_folder(valid.sparkSession)
 
     def from_history() -> tuple[DataFrame, CollaborativeModel]:
         pairs = store.write("history", pair_tallies(valid))
-        return pairs, fit_collaborative(pairs, users, store)
+        return pairs, fit_collaborative(pairs, users, store, support)
 
     def from_attractions() -> DataFrame:
         return store.write("item_profiles", item_profiles(attractions))
@@ -78,24 +80,21 @@ def blend(
     keys: Sequence[str] = ("user_id",),
     weights: tuple[float, float] = WEIGHTS,
 ) -> DataFrame:
-    """Merge two lists per key into one of ``n``. What only one of them has scores 0 in the other."""
-    zero, score = F.lit(0.0), F.col("score")
+    """Merge two lists per key into one of ``n``. What a list lacks scores 0 in it."""
     sides = [
-        normalize_by_max(lists, keys).select(
-            *keys, "attraction_id", left.alias("collab_score"), right.alias("content_score")
-        )
-        for lists, left, right in ((collaborative, score, zero), (content, zero, score))
+        normalize_by_max(lists, keys).select(*keys, "attraction_id", F.col("score").alias(side))
+        for lists, side in zip((collaborative, content), SIDES)
     ]
     merged = (
-        union_all(sides)
+        sides[0]
+        .unionByName(sides[1], allowMissingColumns=True)
         .repartition(*keys)
         .groupBy(*keys, "attraction_id")
-        .agg(*(F.sum(side).alias(side) for side in ("collab_score", "content_score")))
-        .withColumn("score", weights[0] * F.col("collab_score") + weights[1] * F.col("content_score"))
-    )
-    return top_per_group(merged, keys, best_first(), n).select(
-        *keys, "ranking", "attraction_id", "score", "collab_score", "content_score"
+        .agg(*(F.coalesce(F.max(side), F.lit(0.0)).alias(side) for side in SIDES))
+        .withColumn("score", sum(weight * F.col(side) for weight, side in zip(weights, SIDES)))
     )
+    best = top_per_group(merged, keys, best_first(), n)
+    return best.select(*keys, "ranking", "attraction_id", "score", *SIDES)
 
 
 def recommend_hybrid(
@@ -110,7 +109,9 @@ def recommend_hybrid(
     return blend(collaborative, content, n, weights=weights)
 
 
-def recommend_by_every_method(model: Recommender, users: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+def recommend_by_every_method(
+    model: Recommender, users: DataFrame, n: int = LIST_LENGTH
+) -> DataFrame:
     """The three lists of each of the distinct users, told apart by ``recommender``."""
     depth = BLEND_DEPTH * n
     collaborative, content = in_parallel(
@@ -120,7 +121,8 @@ def recommend_by_every_method(model: Recommender, users: DataFrame, n: int = LIS
             lambda: materialize(recommend_content(model.content, users, depth)),
         ],
     )
+    hybrid = blend(collaborative, content, n)
     return union_all(
         lists.where(F.col("ranking") <= n).select(F.lit(method).alias("recommender"), *LIST_COLUMNS)
-        for method, lists in zip(METHODS, (collaborative, content, blend(collaborative, content, n)))
+        for method, lists in zip(METHODS, (collaborative, content, hybrid))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,19 @@ from waymark.operators.sizing import reusable
 from waymark.operators.tallies import mean_rating, tally
 from waymark.sources.scratch import materialize
 
-MIN_USER_VISITS = 3
-MIN_ATTRACTION_VISITS = 5
-
 PAIR = ["user_id", "attraction_id"]
 
 
+class Support(NamedTuple):
+    """The number of visits from which a user, and an attraction, counts as active."""
+
+    user: int
+    attraction: int
+
+
+MIN_SUPPORT = Support(user=3, attraction=5)
+
+
 def pair_tallies(valid: DataFrame) -> DataFrame:
     """A tally per user and attraction, null ids included. All recommenders start from it."""
     return tally(valid, *PAIR)
@@ -27,37 +36,33 @@ def active_ids(visits: DataFrame, key: str, minimum: int) -> DataFrame:
     return counts.where(F.col("visit_count") >= minimum).select(key)
 
 
-def _among_active(visits: DataFrame, counted: DataFrame, min_user: int, min_item: int) -> DataFrame:
+def _among_active(visits: DataFrame, counted: DataFrame, support: Support) -> DataFrame:
     kept = lookup(
         visits,
         "left_semi",
-        user_id=reusable(active_ids(counted, "user_id", min_user)),
-        attraction_id=reusable(active_ids(counted, "attraction_id", min_item)),
+        user_id=reusable(active_ids(counted, "user_id", support.user)),
+        attraction_id=reusable(active_ids(counted, "attraction_id", support.attraction)),
     )
     return kept.select(visits.columns)
 
 
-def active_interactions(
-    visits: DataFrame, min_user: int = MIN_USER_VISITS, min_item: int = MIN_ATTRACTION_VISITS
-) -> DataFrame:
+def active_interactions(visits: DataFrame, support: Support = MIN_SUPPORT) -> DataFrame:
     """The visits, or tallies, whose user and attraction both have enough visits to begin with."""
-    return _among_active(visits, visits, min_user, min_item)
+    return _among_active(visits, visits, support)
 
 
-def active_core(
-    visits: DataFrame, min_user: int = MIN_USER_VISITS, min_item: int = MIN_ATTRACTION_VISITS
-) -> DataFrame:
+def active_core(visits: DataFrame, support: Support = MIN_SUPPORT) -> DataFrame:
     """The largest set of visits within which every user and attraction has enough of them.
 
     Dropping a user can leave an attraction short, and so on. The thresholds are applied to the
     tally per pair, which is stored after each pass, until a pass removes nothing.
     """
-    pairs = materialize(pair_tallies(active_interactions(visits, min_user, min_item)))
+    pairs = materialize(pair_tallies(active_interactions(visits, support)))
     previous, size = None, pairs.count()
     while size != previous:
-        pairs = materialize(active_interactions(pairs, min_user, min_item))
+        pairs = materialize(active_interactions(pairs, support))
         previous, size = size, pairs.count()
-    return _among_active(visits, pairs, min_user, min_item)
+    return _among_active(visits, pairs, support)
 
 
 def user_item_ratings(active: DataFrame) -> DataFrame:

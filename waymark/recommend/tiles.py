@@ -6,11 +6,11 @@ members of each probe.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +22,39 @@ from waymark.session import task_count
 TILE_PROBES = 4096
 TILE_MEMBERS = 1024
 
+TILE_KEY = ["block", "tile_row", "tile_column"]
+HITS = "id long, member_id long, score double"
 
-def score_tiles(
-    probes: DataFrame,
-    members: DataFrame,
-    score: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call ``score(probes, members)`` so that each probe meets each member of its block once.
+
+class Tile(NamedTuple):
+    """Where a tile's two sides lie in a table. Members are in the order of their ids."""
+
+    probes: slice
+    members: slice
+
+
+class Hits(NamedTuple):
+    """Scored pairs of a probe and a member."""
+
+    id: np.ndarray
+    member_id: np.ndarray
+    score: np.ndarray
+
+    @classmethod
+    def concat(cls, parts: Iterable[Hits]) -> Hits:
+        """All of the given hits, of which there is at least one part."""
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def to_batch(self) -> pa.RecordBatch:
+        """The hits as rows for Spark."""
+        return pa.record_batch(self._asdict())
+
+
+Scorer = Callable[[pa.Table, list[Tile]], Iterable[Hits]]
+
+
+def score_tiles(probes: DataFrame, members: DataFrame, scorer: Scorer) -> DataFrame:
+    """Let ``scorer`` see each probe with each member of its block once, and return its ``HITS``.
 
     Both sides have a ``block`` and an ``id``. A block with too many of either is cut into a grid of
     tiles by hashed id, and the tiles go to different tasks.
@@ -48,23 +73,52 @@ def score_tiles(
         one = F.array(F.pmod(F.xxhash64("id"), F.col(count)))
         return F.explode(F.when(takes_one, one).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    def score_tile(rows: pa.Table) -> pa.Table:
-        sides = rows.filter(rows["is_probe"]), rows.filter(pc.invert(rows["is_probe"]))
-        return score(*sides) if all(side.num_rows for side in sides) else pa.table({})
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            if tiles := _two_sided_tiles(rows):
+                yield Hits.concat(scorer(rows, tiles)).to_batch()
 
-    tile = ["block", "tile_row", "tile_column"]
     return (
         lookup(both, "inner", block=grids)
         .withColumn("tile_row", places("grid_rows", is_probe))
         .withColumn("tile_column", places("grid_columns", ~is_probe))
         .drop("grid_rows", "grid_columns")
         # Tiles are small in bytes and large in work, so their partitions must not be coalesced.
-        .repartition(task_count(both.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(score_tile, schema)
+        .repartition(task_count(both.sparkSession), *TILE_KEY)
+        .sortWithinPartitions(*TILE_KEY, is_probe, "id")
+        .mapInArrow(score, HITS)
     )
 
 
+def _tile_starts(rows: pa.Table) -> np.ndarray:
+    keys = np.column_stack([rows[name].to_numpy() for name in TILE_KEY])
+    return np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Recut sorted batches at the edges of tiles. Most tiles are far too small for a call each."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_tables([*unfinished, pa.table(batch)])
+        last = _tile_starts(rows)[-1]
+        unfinished = [rows.slice(last)]
+        if last > 0:
+            yield rows.slice(0, last)
+    yield from unfinished
+
+
+def _two_sided_tiles(rows: pa.Table) -> list[Tile]:
+    starts = _tile_starts(rows)
+    ends = np.append(starts[1:], rows.num_rows)
+    middles = ends - np.add.reduceat(rows["is_probe"].to_numpy().astype(int), starts)
+    edges = np.column_stack([starts, middles, ends]).tolist()
+    return [
+        Tile(probes=slice(middle, end), members=slice(start, middle))
+        for start, middle, end in edges
+        if start < middle < end
+    ]
+
+
 def best_per_row(
     scores: np.ndarray, wanted: np.ndarray | int, floor: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, TimestampNTZType
 
 from waymark.sources.schemas import LONG, TEXT, schema
+from waymark.sources.xlsx import DAMAGE
 
 
 class Layout(NamedTuple):
@@ -29,7 +30,15 @@ class Layout(NamedTuple):
 LAYOUTS = {
     "visits": Layout(
         "Transaction",
-        ("TransactionId", "UserId", "VisitYear", "VisitMonth", "VisitMode", "AttractionId", "Rating"),
+        (
+            "TransactionId",
+            "UserId",
+            "VisitYear",
+            "VisitMonth",
+            "VisitMode",
+            "AttractionId",
+            "Rating",
+        ),
     ),
     "users": Layout("User", ("UserId", "ContinentId", "RegionId", "CountryId", "CityId")),
     "attractions": Layout(
@@ -47,6 +56,7 @@ ORIGIN = schema(file_path=TEXT, member_path=TEXT, modified_at=TimestampNTZType()
 WORKBOOKS = schema(ORIGIN, byte_count=LONG, content=BinaryType())
 
 ARCHIVE_SUFFIX = ".zip"
+MEMBER_SIGNATURE = b"PK\x03\x04"
 
 # An archive member beyond this doesn't fit a Spark row, and is reported as unreadable.
 MAX_WORKBOOK_BYTES = 2**30
@@ -65,12 +75,23 @@ def read_inbox(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _open_archive(content: bytes) -> ZipFile | None:
+    """The archive, or None if it is damaged."""
+    try:
+        archive = ZipFile(io.BytesIO(content))
+    except DAMAGE:
+        return None
+    # Workbooks are archives too, so a cut-off archive can pass for the last workbook inside it.
+    start = min((member.header_offset for member in archive.infolist()), default=0)
+    return None if start > 0 and content.startswith(MEMBER_SIGNATURE) else archive
+
+
 def _member_content(archive: ZipFile, member: str) -> bytes | None:
     if archive.getinfo(member).file_size > MAX_WORKBOOK_BYTES:
         return None
     try:
         return archive.read(member)
-    except Exception:
+    except DAMAGE:
         return None
 
 
@@ -79,10 +100,8 @@ def _workbooks_in(path: str, content: bytes, wanted: Mapping[str, str]) -> Itera
     if not path.endswith(ARCHIVE_SUFFIX):
         yield "", wanted[path.rpartition("/")[2]], len(content), content
         return
-    try:
-        archive = ZipFile(io.BytesIO(content))
-    except Exception:
-        # Damaged bytes raise errors of many classes, and all of them mean the same here.
+    archive = _open_archive(content)
+    if archive is None:
         yield "", None, len(content), None
         return
     for member in dict.fromkeys(archive.namelist()):
@@ -105,7 +124,8 @@ def scan_dataset_files(inbox: DataFrame, tables: Iterable[str] = LAYOUTS) -> Dat
         for file in (file for batch in batches for file in batch.to_pylist()):
             path, arrival = file["file_path"], file["modified_at"]
             for member, name, size, content in _workbooks_in(path, file["file_bytes"], wanted):
-                rows.append(dict(zip(WORKBOOKS.names, (path, member, arrival, name, size, content))))
+                values = (path, member, arrival, name, size, content)
+                rows.append(dict(zip(WORKBOOKS.names, values)))
                 held += size
                 if held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)

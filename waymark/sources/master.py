@@ -12,6 +12,8 @@ from waymark.sources import schemas
 from waymark.sources.folders import Folder
 from waymark.sources.versions import is_saved, loading, saving
 
+MASTER, MASTER_CSV = "master", "master_csv"
+
 CSV_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n"}
 
 # Values may hold line breaks, so a CSV file cannot be split and must suit a single task.
@@ -37,7 +39,7 @@ def load_vocabularies(folder: Folder) -> DataFrame:
 
 def save_master(master: Master, workspace: Folder) -> None:
     """Replace the saved master. Its rows and vocabularies change together or not at all."""
-    with saving(workspace / "master") as version:
+    with saving(workspace / MASTER) as version:
         writes = [
             lambda: version.write("rows", master.rows),
             lambda: save_vocabularies(master.vocabularies, version),
@@ -47,12 +49,12 @@ def save_master(master: Master, workspace: Folder) -> None:
 
 def has_master(workspace: Folder) -> bool:
     """Whether a finished master is saved."""
-    return is_saved(workspace / "master")
+    return is_saved(workspace / MASTER)
 
 
 def load_master(workspace: Folder) -> Master:
     """Load the saved master with its declared schema."""
-    with loading(workspace / "master", "master table") as version:
+    with loading(workspace / MASTER, "master table") as version:
         return Master(version.read("rows", schemas.MASTER), load_vocabularies(version))
 
 
@@ -63,7 +65,7 @@ def write_master_csv(rows: DataFrame, workspace: Folder) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_CSV_FILE,
-    ).csv((workspace / "master_csv").path)
+    ).csv((workspace / MASTER_CSV).path)
 
 
 def read_master_csv(workspace: Folder) -> DataFrame:
@@ -75,4 +77,4 @@ def read_master_csv(workspace: Folder) -> DataFrame:
         # Empty fields are null whatever this is; the default would also turn "" into null.
         nullValue=uuid.uuid4().hex,
     )
-    return reader.csv((workspace / "master_csv").path)
+    return reader.csv((workspace / MASTER_CSV).path)

@@ -12,9 +12,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waymark.session import in_parallel
 from waymark.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -65,6 +67,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch_folder(rows.sparkSession).write("rows", rows)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Compute several DataFrames side by side, each into a scratch table."""
+    return in_parallel(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 def open_workspace(spark: SparkSession, output_dir: str | None = None) -> Folder:
     """The folder for a job's saved outputs: the one given, or else a scratch folder."""
     return scratch_folder(spark) if output_dir is None else Folder(spark, str(output_dir))

@@ -66,4 +66,5 @@ def loading(folder: Folder, what: str) -> Iterator[Folder]:
     try:
         yield version
     except (PySparkException, Py4JJavaError) as error:
-        raise ArtifactError(f"The {what} in {version.path} is unreadable. Save it again.") from error
+        message = f"The {what} in {version.path} is unreadable. Run the job that saves it."
+        raise ArtifactError(message) from error

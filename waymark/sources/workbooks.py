@@ -7,6 +7,7 @@ reading and validation cannot disagree.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType
 from waymark.session import task_count
 from waymark.sources.inbox import LAYOUTS, ORIGIN
 from waymark.sources.schemas import INT, RAW_TABLES, TEXT, schema
-from waymark.sources.xlsx import EMPTY, ERROR, NUMBER, STRING, Cell, first_sheet_rows
+from waymark.sources.xlsx import DAMAGE, EMPTY, ERROR, NUMBER, STRING, Cell, first_sheet_rows
 
 # ``kinds`` has a letter, and ``texts`` an entry, for each column of the workbook's table. Every
 # file also has one row without a ``sheet_row``, whose ``missing_columns`` is null if unreadable.
@@ -43,23 +44,21 @@ def _sheet_records(content: bytes, headers: Sequence[str]) -> list[dict]:
 def parse_workbooks(workbooks: DataFrame) -> DataFrame:
     """The untyped cells of the files from ``scan_dataset_files``, with the schema ``SHEETS``.
 
-    Files are dealt out anew first, so that the members of one large archive are parsed in parallel.
+    Files are dealt out anew first, so that the members of one large archive are parsed in
+    parallel. A file that is damaged anywhere is marked as unreadable, and never read in part.
     """
     headers = dict(LAYOUTS.values())
     arrow_schema = to_arrow_schema(SHEETS)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            content = file.pop("content")
-            try:
+    def read(content: bytes | None, **file) -> pa.RecordBatch:
+        if content is not None:
+            with suppress(*DAMAGE):
                 records = _sheet_records(content, headers[file["table_name"]])
-                sheet = pa.RecordBatch.from_pylist([file | row for row in records], arrow_schema)
-            except MemoryError:
-                raise
-            except Exception:
-                # Damaged bytes raise errors of many classes. The file is reported, not read in part.
-                sheet = pa.RecordBatch.from_pylist([file], arrow_schema)
-            yield sheet
+                return pa.RecordBatch.from_pylist([file | row for row in records], arrow_schema)
+        return pa.RecordBatch.from_pylist([file], arrow_schema)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (read(**file) for batch in batches for file in batch.to_pylist())
 
     dealt = workbooks.repartition(task_count(workbooks.sparkSession), "file_path", "member_path")
     return dealt.select(*ORIGIN.names, "content").mapInArrow(parse, SHEETS)

@@ -3,13 +3,31 @@
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import re
+import struct
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 from xml.etree import ElementTree
-from zipfile import ZipFile
+from zipfile import BadZipFile, ZipFile
+
+# What reading damaged bytes from memory can raise, from the container down to a cell's text.
+DAMAGE = (
+    BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    ElementTree.ParseError,
+    EOFError,
+    OSError,
+    LookupError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 NUMBER, STRING, ERROR, OTHER, EMPTY = "n", "s", "e", "o", "-"
 

@@ -19,7 +19,9 @@ DELIVERED_VISITS = schema(
 )
 
 
-def stream_workbook_ingest(inbox: DataFrame, workspace: Folder, interval: str | None = None) -> Stream:
+def stream_workbook_ingest(
+    inbox: DataFrame, workspace: Folder, interval: str | None = None
+) -> Stream:
     """Keep the latest version of every delivered visit, and a list of the unreadable files.
 
     Versions compete by their place in the inbox, so an older file that arrives late loses.
@@ -31,7 +33,8 @@ def stream_workbook_ingest(inbox: DataFrame, workspace: Folder, interval: str |
     def ingest(files: DataFrame, batch_id: int) -> None:
         sheets = materialize(parse_workbooks(scan_dataset_files(files, ["visits"])))
         unreadable.append(unreadable_files(sheets), batch_id)
-        table.upsert(latest_deliveries(read_workbooks(sheets, "visits"), "transaction_id"), batch_id)
+        delivered = read_workbooks(sheets, "visits")
+        table.upsert(latest_deliveries(delivered, "transaction_id"), batch_id)
 
     query = start_batches(inbox, ingest, folder, interval)
     return Stream(query, lambda: table.read().drop("modified_at"))
