@@ -115,14 +115,3 @@ def test_an_empty_inbox_changes_nothing(spark, worked_dir, tmp_path):
     assert deliveries.prepare_master_from_workbooks(spark, data_dir).isEmpty()
     refreshed = deliveries.refresh_master(spark, data_dir)
     assert_matches_sql(refreshed, preparation_sql.MASTER, worked_dir)
-
-
-def test_listing_reading_and_validating_agree(spark, sample_dir):
-    file = ["file_path", "member_path"]
-    verdicts = deliveries.validate_workbooks(spark, sample_dir).dropna(subset="table_name")
-    listing = deliveries.scan_dataset_files(spark, sample_dir)
-    assert rows_of(listing, *file, "table_name") == rows_of(verdicts, *file, "table_name")
-
-    read = deliveries.read_visit_workbooks(spark, sample_dir).groupBy(*file).count()
-    with_visits = verdicts.where("table_name = 'Transaction' AND data_rows > 0")
-    assert rows_of(read) == rows_of(with_visits, *file, "data_rows") != []

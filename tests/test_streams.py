@@ -30,6 +30,7 @@ def run_with_a_crash(spark, monkeypatch, query, data_dir, output_dir):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(AppendTable, "append", crashing(AppendTable.append))
         patch.setattr(KeyedTable, "upsert", crashing(KeyedTable.upsert))
+        patch.setattr(KeyedTable, "replace", crashing(KeyedTable.replace))
         query(spark, data_dir, output_dir)
     return query(spark, data_dir, output_dir)
 

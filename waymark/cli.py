@@ -20,7 +20,7 @@ from waymark.jobs import (
 )
 from waymark.session import build_session
 from waymark.sources.folders import Folder
-from waymark.sources.inbox import read_inbox, scan_dataset_files
+from waymark.sources.inbox import read_inbox, scan_dataset_files, stream_inbox
 from waymark.sources.tables import Tables, read_table, read_tables, stream_table
 from waymark.sources.versions import ArtifactError
 from waymark.sources.workbooks import parse_workbooks, validate_workbooks
@@ -65,6 +65,12 @@ class Call:
             return self.table("workbook_files")
         return read_inbox(self.workspace.spark, self.inbox_dir)
 
+    def streamed_inbox(self) -> DataFrame:
+        """The same as a stream."""
+        if self.inbox_dir is None:
+            return self.stream("workbook_files")
+        return stream_inbox(self.workspace.spark, self.inbox_dir)
+
     def upsert(self, name: str) -> DataFrame:
         """Merge the deliveries for one raw table into its stored copy."""
         return deliveries.upsert_deliveries(name, self.table(name), self.inbox(), self.workspace)
@@ -101,7 +107,7 @@ JOBS: dict[str, Callable[[Call], DataFrame]] = {
         c.streamed_tables(), c.workspace, c.interval
     ).drain(),
     "stream-inbox": lambda c: inbox.stream_workbook_ingest(
-        c.stream("workbook_files"), c.workspace, c.interval
+        c.streamed_inbox(), c.workspace, c.interval
     ).drain(),
     "stream-ratings": lambda c: requests.stream_predict_ratings(
         c.stream("trip_requests"), c.workspace, c.interval

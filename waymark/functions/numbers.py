@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Scores are compared at nine decimal places, so the order of a sum never decides a ranking.
 RANK_SCALE = 1e9
 
+# A score that is lower than another by this much cannot tie with it.
+TIE_WIDTH = 2 / RANK_SCALE
+
 
 def rank_key(score: Column | str) -> Column:
     """The value by which a score is ranked; scores with equal keys tie."""

@@ -33,15 +33,19 @@ def apply_encoding(
 
 
 def minmax_scale(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add columns scaled to 0-1, given as ``scaled_name="column"``. A constant column gives 0."""
+    """Add columns scaled to 0-1, given as ``scaled_name="column"``.
+
+    Null counts as 0, and a constant column gives 0.
+    """
+    values = {name: F.coalesce(column, F.lit(0)) for name, column in columns.items()}
     bounds = rows.agg(
         F.struct(
-            *(F.min(column).alias(f"min_{name}") for name, column in columns.items()),
-            *(F.max(column).alias(f"max_{name}") for name, column in columns.items()),
+            *(F.min(value).alias(f"min_{name}") for name, value in values.items()),
+            *(F.max(value).alias(f"max_{name}") for name, value in values.items()),
         )
     ).scalar()
     scaled = {}
-    for name, column in columns.items():
+    for name, value in values.items():
         low, high = bounds[f"min_{name}"], bounds[f"max_{name}"]
-        scaled[name] = ratio_or_zero(F.col(column) - low, high - low)
+        scaled[name] = ratio_or_zero(value - low, high - low)
     return rows.withColumns(scaled)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waymark.operators.joins import lookup
 from waymark.operators.sizing import reusable
 from waymark.operators.tallies import mean_rating, tally
-from waymark.sources.scratch import materialize
+from waymark.sources.scratch import materialize, materialize_all
 
 PAIR = ["user_id", "attraction_id"]
 
@@ -36,33 +36,44 @@ def active_ids(visits: DataFrame, key: str, minimum: int) -> DataFrame:
     return counts.where(F.col("visit_count") >= minimum).select(key)
 
 
-def _among_active(visits: DataFrame, counted: DataFrame, support: Support) -> DataFrame:
-    kept = lookup(
-        visits,
-        "left_semi",
-        user_id=reusable(active_ids(counted, "user_id", support.user)),
-        attraction_id=reusable(active_ids(counted, "attraction_id", support.attraction)),
-    )
+def _among(visits: DataFrame, users: DataFrame, attractions: DataFrame) -> DataFrame:
+    kept = lookup(visits, "left_semi", user_id=reusable(users), attraction_id=reusable(attractions))
     return kept.select(visits.columns)
 
 
 def active_interactions(visits: DataFrame, support: Support = MIN_SUPPORT) -> DataFrame:
     """The visits, or tallies, whose user and attraction both have enough visits to begin with."""
-    return _among_active(visits, visits, support)
+    users = active_ids(visits, "user_id", support.user)
+    return _among(visits, users, active_ids(visits, "attraction_id", support.attraction))
 
 
 def active_core(visits: DataFrame, support: Support = MIN_SUPPORT) -> DataFrame:
     """The largest set of visits within which every user and attraction has enough of them.
 
-    Dropping a user can leave an attraction short, and so on. The thresholds are applied to the
-    tally per pair, which is stored after each pass, until a pass removes nothing.
+    Dropping users can leave attractions short, and those further users, until nobody else drops
+    out. A step shuffles only the visits of what was dropped, and stores only the dropped ids.
     """
     pairs = materialize(pair_tallies(active_interactions(visits, support)))
-    previous, size = None, pairs.count()
-    while size != previous:
-        pairs = materialize(active_interactions(pairs, support))
-        previous, size = size, pairs.count()
-    return _among_active(visits, pairs, support)
+    totals = dict(zip(PAIR, materialize_all(*(tally(pairs, key) for key in PAIR))))
+
+    def left_short(key: str, minimum: int, **dropped: DataFrame) -> DataFrame:
+        gone = lookup(pairs, "left_semi", **dropped)
+        losses = reusable(gone.groupBy(key).agg(F.sum("visit_count").alias("lost")))
+        remaining = F.col("visit_count") - F.coalesce("lost", F.lit(0))
+        short = totals[key].join(losses, key, "left").where(remaining < minimum)
+        return materialize(short.select(key))
+
+    users = materialize(totals["user_id"].where(F.col("visit_count") < support.user))
+    previous, count = None, users.count()
+    while count != previous:
+        attractions = left_short("attraction_id", support.attraction, user_id=users)
+        users = left_short("user_id", support.user, attraction_id=attractions)
+        previous, count = count, users.count()
+    return _among(
+        visits,
+        totals["user_id"].join(users, "user_id", "left_anti"),
+        totals["attraction_id"].join(attractions, "attraction_id", "left_anti"),
+    )
 
 
 def user_item_ratings(active: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs many queries with common parts, whose compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams keep a state row per user or request, far more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, TimestampNTZType
 
 from waymark.sources.schemas import LONG, TEXT, schema
+from waymark.sources.tables import arrival_options
 from waymark.sources.xlsx import DAMAGE
 
 
@@ -55,6 +56,13 @@ LAYOUTS = {
 ORIGIN = schema(file_path=TEXT, member_path=TEXT, modified_at=TimestampNTZType(), table_name=TEXT)
 WORKBOOKS = schema(ORIGIN, byte_count=LONG, content=BinaryType())
 
+FOLDER_SOURCE = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length long, content binary",
+    "recursiveFileLookup": True,
+    "pathGlobFilter": "*.{xlsx,zip}",
+}
+
 ARCHIVE_SUFFIX = ".zip"
 MEMBER_SIGNATURE = b"PK\x03\x04"
 
@@ -63,11 +71,7 @@ MAX_WORKBOOK_BYTES = 2**30
 BATCH_BYTES = 2**24
 
 
-def read_inbox(spark: SparkSession, root: str) -> DataFrame:
-    """The workbooks and archives at any depth below a folder, as an inbox."""
-    files = spark.read.load(
-        str(root), format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{xlsx,zip}"
-    )
+def _as_inbox(files: DataFrame) -> DataFrame:
     return files.select(
         F.col("path").alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
@@ -75,6 +79,16 @@ def read_inbox(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_inbox(spark: SparkSession, root: str) -> DataFrame:
+    """The workbooks and archives at any depth below a folder. Spark leaves out empty files."""
+    return _as_inbox(spark.read.load(str(root), **FOLDER_SOURCE))
+
+
+def stream_inbox(spark: SparkSession, root: str) -> DataFrame:
+    """The same as a stream of the files that the folder has or gains."""
+    return _as_inbox(spark.readStream.load(str(root), **FOLDER_SOURCE, **arrival_options()))
+
+
 def _open_archive(content: bytes) -> ZipFile | None:
     """The archive, or None if it is damaged."""
     try:

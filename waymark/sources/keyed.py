@@ -13,6 +13,7 @@ from waymark.operators.deliveries import upsert
 from waymark.operators.joins import union_all
 from waymark.operators.ranking import first_per_key
 from waymark.sources.folders import Folder
+from waymark.sources.scratch import materialize
 from waymark.sources.versions import COMMITTED, committed_versions, saving, version_folder
 
 
@@ -23,6 +24,7 @@ class KeyedTable:
     An upsert writes only its changes, so its cost follows the delivery and not the table. After
     ``max_changes`` of them, the next folds everything into a new snapshot to keep reads cheap.
     Of two rows with one key, the greater by the columns of ``precedence`` wins, then the later.
+    A write with a numbered ``step``, such as a stream's batch, takes effect once even if repeated.
     """
 
     folder: Folder
@@ -35,24 +37,26 @@ class KeyedTable:
         """The current rows. They stay the same for this DataFrame whatever is stored later."""
         return self._overlay(*self._parts())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, step: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        with saving(self.folder) as version:
-            version.write("snapshot", rows.select(self.schema.names))
+        self._save("snapshot", rows, step)
 
     def upsert(self, changes: DataFrame, step: int | None = None) -> None:
-        """Replace or add rows by key. A numbered ``step`` takes effect once, even if repeated."""
+        """Replace or add rows by key."""
+        snapshot, earlier = self._parts()
+        if len(earlier) < self.max_changes:
+            self._save("changes", changes, step)
+        else:
+            latest = materialize(changes.select(self.schema.names))
+            self.replace(self._overlay(snapshot, [latest, *earlier]), step)
+
+    def _save(self, kind: str, rows: DataFrame, step: int | None) -> None:
         if step is not None and version_folder(self.folder, step).has(COMMITTED):
             # A stream commits its own state only if the repeated batch is computed in full.
-            changes.write.format("noop").mode("append").save()
+            rows.write.format("noop").mode("append").save()
             return
-        changes = changes.select(self.schema.names)
-        snapshot, earlier = self._parts()
         with saving(self.folder, step) as version:
-            if len(earlier) < self.max_changes:
-                version.write("changes", changes)
-            else:
-                version.write("snapshot", self._overlay(snapshot, [changes, *earlier]))
+            version.write(kind, rows.select(self.schema.names))
 
     def _parts(self) -> tuple[DataFrame, list[DataFrame]]:
         """The latest snapshot, and the changes since then with the newest first."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,16 +44,15 @@ def read_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(**{name: read_table(spark, data_dir, name) for name in TABLE_NAMES})
 
 
+def arrival_options(files_per_batch: int = FILES_PER_BATCH) -> dict[str, str]:
+    """Options for a stream of files. By default, one that looks a week too old would be skipped."""
+    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a raw table as a stream of the files that it has or gains."""
+    reader = spark.readStream.schema(RAW_TABLES[name]).options(**arrival_options(files_per_batch))
     # The file source takes a plain path for a folder; a pattern matches a single file as well.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
-    return (
-        spark.readStream.schema(RAW_TABLES[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        # By default, a file that is a week older than the newest one seen is skipped.
-        .option("maxFileAge", "36500d")
-        .parquet(f"{folder}/{{{name}.parquet}}")
-    )
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

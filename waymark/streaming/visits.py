@@ -72,6 +72,6 @@ def stream_dashboard(tables: Tables, workspace: Folder, interval: str | None = N
     def add(batch: DataFrame, batch_id: int) -> None:
         visits = lookup(valid_visits(batch, tables.visit_modes), user_id=tables.users)
         arrivals = tally(fill_missing(resolve_geography(visits, tables)), *table.keys)
-        table.upsert(tally(arrivals.unionByName(table.read()), *table.keys), batch_id)
+        table.replace(tally(arrivals.unionByName(table.read()), *table.keys), batch_id)
 
     return Stream(start_batches(tables.visits, add, folder, interval), lambda: _with_means(table))
