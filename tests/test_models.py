@@ -8,7 +8,7 @@ from tests import least_squares, tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.small_models import MODE_FITS, RATING_FITS
 from waymark.models import mode, rating
-from waymark.models.predictor import feature_importance, load_model, save_model
+from waymark.models.predictor import TrainingSet, feature_importance, load_model, save_model
 from waymark.operators.features import MODE_FEATURES, MODE_TARGET
 from waymark.operators.splits import held_out_rows, training_rows
 from waymark.plans import (
@@ -46,6 +46,15 @@ def test_constant_features_do_not_disturb_least_squares(spark, tmp_path):
     assert_least_squares(spark, variant_of_odd_tables(tmp_path, visit_mode_id=2, visit_month=7))
 
 
+def test_a_boosted_tree_corrects_the_share_that_the_learning_rate_names(spark):
+    rows = [(a, b, 3.0 + a + b / 2) for a in (-1, 1) for b in (-1, 1)]
+    train = TrainingSet(spark.createDataFrame(rows, ["a", "b", "label"]), ["a", "b"], leading=[])
+    # The first stump explains a in full, and the second a tenth of the half that b adds.
+    predictor = rating.fit_boosted_regressor(train, iterations=2, depth=1, learning_rate=0.1)
+    found = rows_of(rating.predict_ratings(predictor, train.rows), "a", "b", "predicted_rating")
+    assert found == [(a, b, approx(3 + a + b / 20)) for a, b, _ in rows]
+
+
 def test_leakage_inflates_the_score(spark, odd_dir):
     master = least_squares.split_master(odd_dir)
     honest = run_sql(f"{features_sql.TRAIN_ONLY_ENTITY_STATS} ORDER BY transaction_id", odd_dir)

@@ -31,6 +31,14 @@ FOREST_RESOURCES = {"maxMemoryInMB": 512, "cacheNodeIds": True}
 DESCRIPTION = schema(name=TEXT, features=ArrayType(TEXT), classes=ArrayType(TEXT))
 
 
+def step_size(learning_rate: float) -> float:
+    """MLlib's step size for trees that each correct the given share of the remaining error.
+
+    Both of its boosting losses are twice the usual ones, and so are the gradients that it fits.
+    """
+    return learning_rate / 2
+
+
 def _feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(feature_array(features)).alias("features")
 

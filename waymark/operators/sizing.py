@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 
 from waymark.sources.scratch import materialize
 
-# Stored bytes that are worth a task of their own, and that the file source gives one by itself.
+# Fewer stored bytes than this aren't worth a task.
 MIN_TASK_BYTES = 256 * 1024
+
+# From this many stored bytes per core, the scan itself has enough tasks.
 FULL_TASK_BYTES = 2 * 1024 * 1024
 
 
@@ -34,9 +36,9 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a small input among idle cores ahead of costly work. A large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
     tasks = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * FULL_TASK_BYTES else rows
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * FULL_TASK_BYTES else rows

@@ -29,10 +29,15 @@ LONG_LIST = 1000
 
 
 class CollaborativeModel(NamedTuple):
-    """The rating matrix, its users' neighbours, and its attractions numbered in order of id."""
+    """The rating matrix, and the tables derived from it that serving needs.
+
+    ``lengths`` has each user's number of ratings, and ``items`` each attraction's mean rating and
+    its ``position`` in the order of ids.
+    """
 
     ratings: DataFrame
     neighbours: DataFrame
+    lengths: DataFrame
     items: DataFrame
 
 
@@ -48,17 +53,15 @@ def fit_collaborative(
     """
     store = store or scratch_folder(visits.sparkSession)
     active = active_interactions(visits, support)
-
-    def matrix() -> tuple[DataFrame, DataFrame]:
-        ratings = store.write("user_item_ratings", user_item_ratings(active))
-        return ratings, store.write("nearest_users", nearest_users(ratings, users))
-
-    def attractions() -> DataFrame:
-        numbered = with_position(attraction_stats(active), "attraction_id")
-        return store.write("matrix_attractions", numbered)
-
-    (ratings, neighbours), items = in_parallel(store.spark, [matrix, attractions])
-    return CollaborativeModel(ratings, neighbours, items)
+    ratings = store.write("user_item_ratings", user_item_ratings(active))
+    lengths = ratings.groupBy("user_id").agg(F.count("*").alias("length"))
+    items = attraction_stats(active)
+    derived = [
+        lambda: store.write("nearest_users", nearest_users(ratings, users)),
+        lambda: store.write("matrix_users", lengths),
+        lambda: store.write("matrix_attractions", with_position(items, "attraction_id")),
+    ]
+    return CollaborativeModel(ratings, *in_parallel(store.spark, derived))
 
 
 def recommend_collaborative(
@@ -74,20 +77,19 @@ def recommend_collaborative(
     no rating counts as 0. Users outside the matrix get the best-rated attractions of ``pool``, by
     default those of the matrix.
     """
-    lengths = reusable(model.ratings.groupBy("user_id").agg(F.count("*").alias("length")))
     # Among this many attractions, at least n are new to the user.
     enough = (F.col("length") + n).alias("enough")
-    known = reusable(users.join(lengths, "user_id").select("user_id", enough))
+    known = reusable(users.join(model.lengths, "user_id").select("user_id", enough))
     weight = F.col("similarity") / F.sum("similarity").over(Window.partitionBy("user_id"))
-    advisers = model.neighbours.join(known, "user_id").withColumn("weight", weight)
+    advisers = reusable(model.neighbours.join(known, "user_id").withColumn("weight", weight))
 
-    prolific = lengths.where(F.col("length") > long_list).toDF("neighbour_id", "length")
+    prolific = model.lengths.where(F.col("length") > long_list).toDF("neighbour_id", "length")
     if prolific.isEmpty():
         scores = _scores(model, known, advisers)
     else:
         scores = _scores_with_prolific(model, known, advisers, reusable(prolific), long_list)
 
-    newcomers = users.join(lengths, "user_id", "left_anti")
+    newcomers = users.join(model.lengths, "user_id", "left_anti")
     cold = cold_start_recommend(model.items if pool is None else pool, newcomers, n)
     return rank_top_n(scores, n).unionByName(cold)
 
@@ -105,7 +107,8 @@ def _fillers(model: CollaborativeModel, known: DataFrame) -> DataFrame:
         .withColumn("last", F.least(first + LONG_LIST - 1, enough))
         .withColumn("position", F.explode(F.sequence("first", "last")))
     )
-    return lookup(positions, "inner", position=model.items.select("position", "attraction_id"))
+    lowest = model.items.where(F.col("position") <= known.agg(F.max(enough)).scalar())
+    return lookup(positions, "inner", position=reusable(lowest))
 
 
 def _scores(
@@ -127,10 +130,12 @@ def _scores(
         votes(rated, F.lit(0.0), rated=True),
         *(votes(candidates, F.lit(0.0)) for candidates in (_fillers(model, known), *more)),
     ]
-    totals = union_all(ballots).groupBy(*PAIR).agg(
-        F.sum("score").alias("score"), F.bool_or("rated").alias("rated")
+    return (
+        union_all(ballots)
+        .groupBy(*PAIR)
+        .agg(F.sum("score").alias("score"), F.bool_or("rated").alias("rated"))
+        .where(~F.col("rated"))
     )
-    return totals.where(~F.col("rated"))
 
 
 def _scores_with_prolific(

@@ -20,7 +20,7 @@ from waymark.recommend.interactions import MIN_SUPPORT, Support, pair_tallies
 from waymark.recommend.lists import LIST_COLUMNS, LIST_LENGTH, best_first
 from waymark.session import in_parallel
 from waymark.sources.folders import Folder
-from waymark.sources.scratch import materialize, scratch_folder
+from waymark.sources.scratch import materialize_all, scratch_folder
 
 COLLABORATIVE, CONTENT, HYBRID = METHODS = ("collaborative", "content", "hybrid")
 
@@ -97,6 +97,14 @@ def blend(
     return best.select(*keys, "ranking", "attraction_id", "score", *SIDES)
 
 
+def _lists_to_blend(model: Recommender, users: DataFrame, n: int) -> list[DataFrame]:
+    sides = [
+        lambda: recommend_collaborative(model.collaborative, users, BLEND_DEPTH * n),
+        lambda: recommend_content(model.content, users, BLEND_DEPTH * n),
+    ]
+    return in_parallel(users.sparkSession, sides)
+
+
 def recommend_hybrid(
     model: Recommender,
     users: DataFrame,
@@ -104,23 +112,14 @@ def recommend_hybrid(
     weights: tuple[float, float] = WEIGHTS,
 ) -> DataFrame:
     """A blended list for each of the distinct users, with the two scores behind each entry."""
-    collaborative = recommend_collaborative(model.collaborative, users, BLEND_DEPTH * n)
-    content = recommend_content(model.content, users, BLEND_DEPTH * n)
-    return blend(collaborative, content, n, weights=weights)
+    return blend(*_lists_to_blend(model, users, n), n, weights=weights)
 
 
 def recommend_by_every_method(
     model: Recommender, users: DataFrame, n: int = LIST_LENGTH
 ) -> DataFrame:
     """The three lists of each of the distinct users, told apart by ``recommender``."""
-    depth = BLEND_DEPTH * n
-    collaborative, content = in_parallel(
-        users.sparkSession,
-        [
-            lambda: materialize(recommend_collaborative(model.collaborative, users, depth)),
-            lambda: materialize(recommend_content(model.content, users, depth)),
-        ],
-    )
+    collaborative, content = materialize_all(*_lists_to_blend(model, users, n))
     hybrid = blend(collaborative, content, n)
     return union_all(
         lists.where(F.col("ranking") <= n).select(F.lit(method).alias("recommender"), *LIST_COLUMNS)
