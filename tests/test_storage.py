@@ -74,6 +74,14 @@ def test_an_output_that_lost_its_files_is_called_unreadable(workspace):
         scoring.score_ratings(None, workspace)
 
 
+def test_a_master_with_damaged_files_is_called_unreadable(spark, worked_dir, workspace):
+    save_master(inputs.master(spark, worked_dir), workspace)
+    for file in Path(workspace.path).glob("master/*/rows/*.parquet"):
+        file.write_bytes(b"damaged on purpose")
+    with pytest.raises(ArtifactError, match="master table .* is unreadable"):
+        exploration.dashboard_snapshot(workspace)
+
+
 def test_upserts_replace_whole_rows_across_snapshots(spark, workspace):
     table = KeyedTable(workspace, NOTES, ["key"], max_changes=2)
     assert rows_of(table.read()) == []

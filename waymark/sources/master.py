@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from waymark.session import in_parallel
 from waymark.sources import schemas
 from waymark.sources.folders import Folder
-from waymark.sources.versions import is_saved, loading, saving
+from waymark.sources.versions import is_saved, load_table, loading, saving
 
 MASTER, MASTER_CSV = "master", "master_csv"
 
@@ -34,7 +34,7 @@ def save_vocabularies(vocabularies: DataFrame, folder: Folder) -> None:
 
 def load_vocabularies(folder: Folder) -> DataFrame:
     """Load the label vocabularies saved in a folder."""
-    return folder.read("label_vocabularies", schemas.VOCABULARIES)
+    return load_table(folder, "label_vocabularies", schemas.VOCABULARIES)
 
 
 def save_master(master: Master, workspace: Folder) -> None:
@@ -55,7 +55,7 @@ def has_master(workspace: Folder) -> bool:
 def load_master(workspace: Folder) -> Master:
     """Load the saved master with its declared schema."""
     with loading(workspace / MASTER, "master table") as version:
-        return Master(version.read("rows", schemas.MASTER), load_vocabularies(version))
+        return Master(load_table(version, "rows", schemas.MASTER), load_vocabularies(version))
 
 
 def write_master_csv(rows: DataFrame, workspace: Folder) -> None:

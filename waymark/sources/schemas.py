@@ -1,4 +1,4 @@
-"""Declared schemas of the raw tables and of the master table. Nothing is inferred on read."""
+"""Declared schemas of the raw tables and of the master table."""
 
 from pyspark.sql.types import (
     BinaryType,

@@ -1,7 +1,8 @@
 """All-or-nothing saving of outputs that consist of several tables or files.
 
 Each save goes to a new numbered folder and ends with a marker file. Readers take the highest
-number that has the marker, so a job that stops leaves the earlier version in force.
+number that has the marker, so a job that stops leaves the earlier version in force. Only one job
+at a time may save a given output.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from waymark.sources.folders import Folder
 
@@ -65,6 +68,14 @@ def loading(folder: Folder, what: str) -> Iterator[Folder]:
         raise ArtifactError(f"No finished {what} in {folder.path}. Run the job that saves it.")
     try:
         yield version
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, ValueError, LookupError) as error:
         message = f"The {what} in {version.path} is unreadable. Run the job that saves it."
         raise ArtifactError(message) from error
+
+
+def load_table(version: Folder, name: str, schema: StructType) -> DataFrame:
+    """Read a saved table with its declared schema, failing now if its files are gone or foreign."""
+    stored = version.spark.read.parquet((version / name).path).columns
+    if missing := [column for column in schema.names if column not in stored]:
+        raise ValueError(f"The table {name} lacks the columns {missing}.")
+    return version.read(name, schema)
