@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from waymark import session
 from waymark.operators.joins import MAX_HOT_KEYS, hot_keys, lookup
 from waymark.operators.ranking import top_per_group, with_position
 from waymark.operators.splits import holdout_split, stratified_split
@@ -66,6 +67,13 @@ def test_a_hot_group_is_cut_before_it_is_shuffled(skewed, capsys):
     assert "20, Partial" in plan_of(ranked, capsys)
 
 
+def test_a_task_gets_its_share_of_the_heap(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    assert session.task_memory_mb(spark) * cores == pytest.approx(6 * 1024, rel=0.15)
+    monkeypatch.setattr(session, "is_local", lambda spark: False)
+    assert session.task_memory_mb(spark) == 1024
+
+
 def test_positions_run_on_across_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from waymark.operators.features import feature_array
 from waymark.operators.ranking import ranked
+from waymark.session import task_memory_mb
 from waymark.sources.folders import Folder
 from waymark.sources.master import load_vocabularies, save_vocabularies
 from waymark.sources.schemas import TEXT, schema
@@ -25,8 +26,8 @@ from waymark.sources.versions import loading, saving
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
 
-# Lets a forest grow a whole level of all its trees in one pass over the rows.
-FOREST_RESOURCES = {"maxMemoryInMB": 512, "cacheNodeIds": True}
+# Bounds on the node statistics that a forest gathers per pass. More memory means fewer passes.
+FOREST_MEMORY_MB = (16, 512)
 
 DESCRIPTION = schema(name=TEXT, features=ArrayType(TEXT), classes=ArrayType(TEXT))
 
@@ -99,6 +100,11 @@ class TrainingSet:
             .checkpoint()
         )
 
+    def forest_resources(self) -> dict[str, int | bool]:
+        """MLlib settings that let a forest use a quarter of each task's memory."""
+        memory = np.clip(task_memory_mb(self.rows.sparkSession) // 4, *FOREST_MEMORY_MB)
+        return {"maxMemoryInMB": int(memory), "cacheNodeIds": True}
+
     def predictor(self, name: str, *models: Model) -> Predictor:
         """Bundle models that were fitted to these rows."""
         return Predictor(name, self.features, self.classes, PipelineModel(list(models)))

@@ -37,6 +37,22 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("waymark").config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_memory_mb(spark: SparkSession) -> int:
+    """The heap that a task can count on while all cores are busy."""
+    context = spark.sparkContext
+    if is_local(spark):
+        heap = context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        return heap // 2**20 // context.defaultParallelism
+    settings = context._jsc.getConf()
+    cores = settings.getInt("spark.executor.cores", 1)
+    return settings.getSizeAsMb("spark.executor.memory", "1g") // cores
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that keeps the whole cluster busy after a shuffle."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.session import in_parallel
+from waymark.session import in_parallel, is_local
 from waymark.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -29,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="waymark-")
     if not context.getCheckpointDir():
