@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Java takes exactly the space and the controls 9 to 13 for white space.
+WORD = r"\S+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -29,6 +30,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def sliding(values: Column, length: int, combine: Callable[[Column, Column, int], Column]) -> Column:
+    """One summary for each run of ``length`` values, from a logarithmic number of passes.
+
+    ``combine(left, right, distance)`` merges the summaries of two runs that start so far apart. They
+    overlap only in the last pass, and not if the length is a power of two.
+    """
+
+    def widen(runs: Column) -> Column:
+        count = F.greatest(F.size(runs) - distance, F.lit(0))
+        sides = F.slice(runs, 1, count), F.slice(runs, distance + 1, count)
+        return F.zip_with(*sides, lambda left, right: combine(left, right, distance))
+
+    covered = 1
+    while distance := min(covered, length - covered):
+        values, covered = let(values, widen), covered + distance
+    return values
+
+
 def sha256(text: Column | str) -> Column:
     """The digest of a text's UTF-8 bytes in lower-case hex. Null counts as empty."""
     return F.sha2(or_empty(text), 256)

@@ -10,18 +10,16 @@ Everything here is a built-in expression on one row, so nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.expressions import find_all, let
+from waymark.llm.expressions import WORD, find_all, let, sliding
 
-# Thai, Lao, kana and ideographs are written without spaces, so each character counts as a word.
-UNSPACED = r"\u0E00-\u0EFF\u3040-\u9FFF"
-WORDS = rf"[^\x20\x09-\x0D{UNSPACED}]+|[{UNSPACED}]"
-CHARACTERS = r"[^\x20\x09-\x0D]"
+# Thai, Lao, kana and ideographs are written without spaces.
+UNSPACED = r"[\u0E00-\u0EFF\u3040-\u9FFF]"
 
 # The largest prime below 2^32, and a base small enough for products to fit a long.
 MODULUS = 4_294_967_291
@@ -31,13 +29,23 @@ POSITION_BITS = 31
 LAST_POSITION = 2**POSITION_BITS - 1
 
 
+def words(text: Column | str) -> Column:
+    """The words of a text. In a script without spaces, each character counts as one."""
+    return find_all(F.regexp_replace(text, UNSPACED, " $0 "), WORD)
+
+
+def characters(text: Column | str) -> Column:
+    """The characters of a text, without its white space."""
+    return find_all(text, r"\S")
+
+
 @dataclass(frozen=True)
 class Winnowing:
-    """The units per hash, the hashes per window, and the pattern that finds the units."""
+    """The units per hash, the hashes per window, and how a text is cut into units."""
 
     k: int = 5
     window: int = 8
-    unit: str = WORDS
+    units: Callable[[Column | str], Column] = words
 
     def __post_init__(self) -> None:
         if min(self.k, self.window) < 1:
@@ -55,7 +63,7 @@ class Winnowing:
         than ``k`` units is hashed whole, and one with fewer hashes than a window keeps its least.
         A null, empty or blank text has an empty fingerprint.
         """
-        units = F.transform(find_all(text, self.unit), lambda unit: F.pmod(F.xxhash64(unit), MODULUS))
+        units = F.transform(self.units(text), lambda unit: F.pmod(F.xxhash64(unit), MODULUS))
         marks = let(let(units, self._marks), self._least_per_window)
         return F.transform(
             marks,
@@ -70,7 +78,7 @@ class Winnowing:
 
         All hashes roll forward together: each of the ``k - 1`` steps takes in one more unit.
         """
-        count = _stretches(units, self.k)
+        count = F.greatest(F.size(units) - (self.k - 1), F.lit(1))
         hashes = F.slice(units, 1, count)
         for step in range(1, self.k):
             hashes = F.zip_with(
@@ -83,14 +91,9 @@ class Winnowing:
         )
 
     def _least_per_window(self, marks: Column) -> Column:
-        starts = F.slice(marks, 1, _stretches(marks, self.window))
-        least = F.transform(starts, lambda _, at: F.array_min(F.slice(marks, at + 1, self.window)))
-        return F.array_distinct(least)
-
-
-def _stretches(values: Column, length: int) -> Column:
-    """How many stretches of this length an array has. A shorter array is one stretch."""
-    return F.greatest(F.size(values) - (length - 1), F.lit(1))
+        least = sliding(marks, self.window, lambda left, right, _: F.least(left, right))
+        least_of_all = F.slice(F.sort_array(marks), 1, 1)
+        return F.when(F.size(marks) < self.window, least_of_all).otherwise(F.array_distinct(least))
 
 
 def likeness(left: Column, right: Column) -> Column:

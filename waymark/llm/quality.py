@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm import sketches
-from waymark.llm.expressions import WORD, find_all, let, or_empty
+from waymark.llm.expressions import WORD, find_all, let, or_empty, sliding
 from waymark.operators.joins import lookup
 from waymark.sources.scratch import materialize
 
@@ -69,9 +69,9 @@ class Fences(NamedTuple):
 def _covered_by_repeats(words: Column) -> Column:
     """The number of words in windows that occur twice or more. Sorting brings those together."""
 
-    def windows(describe) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-        return F.transform(starts, lambda _, at: describe(F.slice(words, at + 1, REPEAT_WINDOW), at))
+    def spelled(_: Column, at: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("words"), at.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
@@ -85,12 +85,16 @@ def _covered_by_repeats(words: Column) -> Column:
         )
         return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
-    spelled = windows(
-        lambda window, at: F.struct(F.concat_ws(" ", window).alias("words"), at.alias("start"))
-    )
-    # Most texts repeat nothing. Hashes show that cheaply, and only the others are spelled out.
-    may_repeat = let(windows(lambda window, _: F.xxhash64(window)), _surplus) > 0
-    return F.when(may_repeat, let(let(F.sort_array(spelled), repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        """Most texts repeat nothing. Hashes show that, and only the others are spelled out."""
+        ordered = F.sort_array(F.transform(hashes, spelled))
+        exact = let(let(ordered, repeated_starts), covered)
+        return F.when(_surplus(hashes) > 0, exact).otherwise(0)
+
+    def mix(left: Column, right: Column, distance: int) -> Column:
+        return F.shiftleft(left, distance).bitwiseXOR(right)
+
+    return let(sliding(F.transform(words, lambda w: F.xxhash64(w)), REPEAT_WINDOW, mix), count)
 
 
 def _surplus(values: Column) -> Column:

@@ -81,7 +81,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_passages(
         read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     )
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    # Lone spaces are nearly all of the white space, and are right as they are.
+    single_spaced = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", sha256(single_spaced).alias("kept_sha256"))
 
 
