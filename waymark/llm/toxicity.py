@@ -4,8 +4,8 @@ Abuse often names its target, so a plain classifier learns that naming certain g
 Counterfactual logit pairing (Garg and others, 2019) works against that: labelled sentences are
 copied with an identity term swapped, and any difference between the two scores is penalised.
 
-The model is a sparse logistic regression on words and their stems. No weight is negative, so harmless
-padding cannot hide abuse. Spark counts and screens the features of a bounded sample, the few weights
+The model is a sparse logistic regression on words and their stems. No weight is negative, so kind
+words cannot offset abuse. Spark counts and screens the features of a bounded sample, the few weights
 are fitted locally, and tasks score every whole text without a shuffle.
 """
 
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.arrays import Words, as_lists, in_slices, offsets_of
+from waymark.llm.arrays import Words, as_lists, in_slices, offsets_of, text_slices
 from waymark.operators.sizing import spread
 from waymark.sources.scratch import materialize, scratch_scope
 
@@ -43,6 +43,9 @@ THRESHOLD = 0.5
 
 STEM_LENGTHS = range(3, 9)
 WORD_END = "$"
+LEAST_SHARE = 0.4
+SHORT_TEXT = 150
+
 SENTENCE = re.compile(r"[^.!?\n]+")
 
 
@@ -55,7 +58,7 @@ class Training(NamedTuple):
     """
 
     max_examples: int = 20_000
-    max_candidates: int = 300_000
+    max_candidates: int = 200_000
     max_features: int = 1024
     pairing: float = 1.0
     l1: float = 0.3
@@ -78,7 +81,11 @@ def _word_features(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def _count_features(texts: pa.Array, features: pa.Array | None) -> tuple[pa.ListArray, pa.Array]:
-    """Per text, each ``feature`` that it has, by its number, with its ``count``; and the features."""
+    """Per text, each ``feature`` that it has, by its number, with its ``value``; and the features.
+
+    The value grows ever more slowly with the count. An occurrence counts for less in a long text,
+    where it is likelier to be chance, but never for less than ``LEAST_SHARE``.
+    """
     words = Words.of(texts)
     owners, names = _word_features(words.vocabulary)
     features = names.unique() if features is None else features
@@ -91,26 +98,32 @@ def _count_features(texts: pa.Array, features: pa.Array | None) -> tuple[pa.List
     hits = per_word.take(words.ids)
     rows = words.owners()[hits.value_parent_indices().to_numpy()].astype(np.int64)
     cells, counts = np.unique(rows << 32 | hits.flatten().to_numpy(), return_counts=True)
-    entries = pa.StructArray.from_arrays(
-        [cells.astype(np.int32), counts.astype(np.int32)], ["feature", "count"]
-    )
+    share = LEAST_SHARE + 2 * SHORT_TEXT / (np.diff(words.offsets) + SHORT_TEXT)
+    values = np.log1p(counts * share[cells >> 32]).astype(np.float32)
+    entries = pa.StructArray.from_arrays([cells.astype(np.int32), values], ["feature", "value"])
     return as_lists(entries, offsets_of(np.bincount(cells >> 32, minlength=len(texts)))), features
 
 
-def _feature_names(text: str) -> Column:
-    def names_in(texts: pa.Array) -> pa.Array:
-        counts, features = _count_features(texts, None)
-        return as_lists(features.take(counts.values.field("feature")), counts.offsets.to_numpy())
+def _tally_features(examples: DataFrame, features: pa.Array | None = None) -> DataFrame:
+    """For all features or the given ones, the ``total`` of examples and those ``toxic`` with it."""
 
-    @F.arrow_udf("array<string>")
-    def feature_names(texts: pa.Array) -> pa.Array:
-        return in_slices(texts, names_in)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+            for rows, texts in text_slices(batch["text"]):
+                entries, names = _count_features(texts, features)
+                found = _Matrix.of(entries)
+                total = np.bincount(found.feature, minlength=len(names))
+                toxic = np.bincount(found.feature[is_toxic[rows][found.row]], minlength=len(names))
+                counts = pa.record_batch({"feature": names, "total": total, "toxic": toxic})
+                yield counts.filter(total > 0)
 
-    return feature_names(text)
+    parts = examples.mapInArrow(tally, "feature string, total long, toxic long")
+    return parts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("total", "toxic")))
 
 
 def _feature_counts(text: str, features: pa.Array) -> Column:
-    @F.arrow_udf("array<struct<feature: int, count: int>>")
+    @F.arrow_udf("array<struct<feature: int, value: float>>")
     def feature_counts(texts: pa.Array) -> pa.Array:
         return in_slices(texts, lambda some: _count_features(some, features)[0])
 
@@ -127,8 +140,8 @@ class _Matrix(NamedTuple):
 
     @classmethod
     def of(cls, counts: pa.ListArray) -> _Matrix:
-        feature, count = (column.to_numpy() for column in counts.flatten().flatten())
-        return cls(len(counts), counts.value_parent_indices().to_numpy(), feature, np.log1p(count))
+        feature, value = (column.to_numpy() for column in counts.flatten().flatten())
+        return cls(len(counts), counts.value_parent_indices().to_numpy(), feature, value)
 
     def minus(self, other: _Matrix) -> _Matrix:
         cells = np.concatenate([part.row << 32 | part.feature for part in (self, other)])
@@ -206,19 +219,14 @@ def _screen_features(examples: DataFrame, training: Training) -> pa.Array:
 
     def best(features: DataFrame, merit: Column, most: int) -> pa.Array:
         top = features.orderBy(merit.desc(), "feature").limit(most).select("feature")
-        return top.toArrow()["feature"].combine_chunks()
+        return top.toArrow()["feature"].cast(pa.string()).combine_chunks()
 
-    names = examples.where(toxic).select(F.explode(_feature_names("text")).alias("feature"))
-    candidates = best(
-        names.groupBy("feature").count().where("count > 1"), F.col("count"), training.max_candidates
-    ).cast(pa.string())
-    present = F.explode_outer(_feature_counts("text", candidates)["feature"]).alias("feature")
+    in_toxic = _tally_features(examples.where(toxic))
+    candidates = best(in_toxic.where(toxic > 1), toxic, training.max_candidates)
     prevalence = examples.agg(F.avg(toxic.cast("int"))).scalar()
-    tallies = examples.select(toxic, present).groupBy("feature").agg(
-        F.count_if(toxic).alias("toxic"), F.count("feature").alias("total")
-    )
-    excess = F.try_divide(toxic - prevalence * F.col("total"), F.sqrt("total"))
-    return candidates.take(best(tallies.where(excess > 0), excess, training.max_features))
+    excess = (toxic - prevalence * F.col("total")) / F.sqrt("total")
+    tallies = _tally_features(examples, candidates)
+    return best(tallies.where(excess > 0), excess, training.max_features)
 
 
 def _descend(
