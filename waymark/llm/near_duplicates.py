@@ -43,13 +43,14 @@ class SimilarPairs(NamedTuple):
 
 def _distinct_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sets that may have a link, each under its lowest ``doc_id``, and the links of copies."""
-    digest = F.struct(F.xxhash64("size", "shingles"), F.xxhash64("shingles", "size"))
-    members = profiles.where("matches > 0 and doc_id is not null").withColumn(
-        "digest", digest.cast("string")
-    )
+    # A set with a shingle of its own equals no other, even if all its listed shingles do.
+    is_listed_whole = F.size("shingles") == F.col("size")
+    digest = F.concat_ws(":", F.xxhash64("size", "shingles"), F.xxhash64("shingles", "size"))
+    live = profiles.where("matches > 0 and doc_id is not null")
+    members = live.where(is_listed_whole).withColumn("digest", digest)
     details = [F.any_value(name).alias(name) for name in profiles.columns if name != "doc_id"]
-    sets = store(members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *details))
-    members = store(members.select("digest", "doc_id"))
+    merged = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *details)
+    sets = store(merged.unionByName(live.where(~is_listed_whole), allowMissingColumns=True))
     lowest = sets.select("digest", F.col("doc_id").alias("other_id"))
     copies = salted_join(members, lowest, "digest", heavy_keys(members, "digest"), "inner")
     return sets, store(copies.where("doc_id != other_id").select(PAIR))
