@@ -25,9 +25,8 @@ from waymark.operators.joins import union_all
 TURNS_PER_PART = 256
 ROWS_PER_BATCH = 1000
 
-RENDERED = pa.struct(
-    {"text": pa.string(), "loss_spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))}
-)
+SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
+RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(SPAN)})
 AUDIT = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -109,9 +108,10 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A result row has the ``conv_id``, the number of the ``part`` from 0, ``n_parts``, the ``text``
-    and its ``loss_spans`` in code points. Messages are ordered by turn with nulls last, then by role
-    and text. Every row is a message, even a repeated one. A null role or text counts as empty, the
-    rows without an id are one conversation, other columns are ignored, and no rows give no rows.
+    and its ``loss_spans`` in code points. Messages are ordered by turn with nulls last, then by
+    role and text. Every row is a message, even a repeated one. A null role or text counts as empty,
+    the rows without an id are one conversation, other columns are ignored, and no rows give no
+    rows.
     """
     template = chat_format.compile()
 
@@ -121,20 +121,23 @@ def format_conversations(
         return pa.array([template.render(m.as_py(), *place) for m, *place in stretches], RENDERED)
 
     # As one struct, the key joins its nulls too, and both sides keep their partitioning.
-    key = F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("range")).alias("key")
+    turn_range = F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part))
+    key = F.struct("conv_id", turn_range.alias("range")).alias("key")
     message = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("content"))
     stretches = turns.groupBy(key).agg(F.sort_array(F.collect_list(message)).alias("messages"))
 
     whole = Window.partitionBy("key.conv_id")
     so_far = whole.orderBy(F.asc_nulls_last("key.range"))
-    places = turns.groupBy(key).count().select(
+    sizes = turns.groupBy(key).count()
+    places = sizes.select(
         "key",
         (F.row_number().over(so_far) - 1).alias("part"),
         F.count("*").over(whole).alias("n_parts"),
         (F.sum("count").over(so_far) - F.col("count")).alias("before"),
         (F.sum("count").over(whole) - F.sum("count").over(so_far)).alias("after"),
     )
-    rendered = stretches.join(places, "key").withColumn("out", render("messages", "before", "after"))
+    placed = stretches.join(places, "key")
+    rendered = placed.withColumn("out", render("messages", "before", "after"))
     return rendered.select("key.conv_id", "part", "n_parts", "out.*")
 
 
