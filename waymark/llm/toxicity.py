@@ -5,8 +5,8 @@ Counterfactual logit pairing (Garg and others, 2019) works against that: labelle
 copied with an identity term swapped, and any difference between the two scores is penalised.
 
 The model is a sparse logistic regression on words and their stems. No weight is negative, so kind
-words cannot offset abuse. Spark counts and screens the features of a bounded sample, the few weights
-are fitted locally, and tasks score every whole text without a shuffle.
+words cannot offset abuse. Spark counts and screens the features of a bounded sample, the few
+weights are fitted locally, and tasks score every whole text without a shuffle.
 """
 
 from __future__ import annotations
@@ -183,8 +183,10 @@ class ToxicityModel:
         return toxicity(text)
 
 
-def counterfactuals(texts: DataFrame, groups: Sequence[Sequence[str]] = IDENTITY_GROUPS) -> DataFrame:
-    """Each lower-cased ``sentence`` with an identity term, ``swapped`` for each other of its group."""
+def counterfactuals(
+    texts: DataFrame, groups: Sequence[Sequence[str]] = IDENTITY_GROUPS
+) -> DataFrame:
+    """Each lower-cased ``sentence`` with an identity term, ``swapped`` for each of its peers."""
     others = {term: [t for t in group if t != term] for group in groups for term in group}
     any_term = "|".join(map(re.escape, others))
 
@@ -235,7 +237,8 @@ def _descend(
     """Minimise the penalised log loss by damped Newton steps, one weight at a time."""
     pairing = 2 * training.pairing * texts.height / max(changes.height, 1)
     intercept = np.log((is_toxic.sum() + 0.5) / ((~is_toxic).sum() + 1))
-    weights, logits, gaps = np.zeros(width), np.full(texts.height, intercept), np.zeros(changes.height)
+    weights = np.zeros(width)
+    logits, gaps = np.full(texts.height, intercept), np.zeros(changes.height)
     columns = list(zip(texts.columns(width), changes.columns(width)))
     for _ in range(training.sweeps):
         for feature, ((rows, values), (pairs, shifts)) in enumerate(columns):
@@ -273,7 +276,8 @@ def fit_toxicity(
             return {name: drawn[name].combine_chunks() for name in rows.columns}
 
         labelled = collect(examples, "text")
-        pairs = collect(counterfactuals(examples, training.identity_groups), "sentence", "swapped")
+        swaps = materialize(counterfactuals(examples, training.identity_groups))
+        pairs = collect(swaps, "sentence", "swapped")
     intercept, weights = _descend(
         _Matrix.of(labelled["text"]),
         labelled["toxic"].to_numpy(zero_copy_only=False),
@@ -285,7 +289,9 @@ def fit_toxicity(
     return ToxicityModel(intercept, {name: weight for name, weight in named if weight > 0})
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add the ``score`` of each whole ``text``, and ``predicted``: 1 from the threshold on, else 0.
 
     Rows are independent, so repeated rows stay repeated and an empty table stays empty.
