@@ -57,6 +57,12 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The values between consecutive offsets as one string of their raw bytes each."""
+    buffers = pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which runs of equal values begin."""
     is_start = np.ones(len(values), bool)

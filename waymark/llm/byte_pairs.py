@@ -35,7 +35,7 @@ def load_encoder(definition: bytes, special_as_text: bool) -> Callable[[pa.Array
     if not _encodes_words_apart(tokenizer):
         return encode_whole
 
-    added = {id_: token.content.encode() for id_, token in tokenizer.get_added_tokens_decoder().items()}
+    added = {id_: t.content.encode() for id_, t in tokenizer.get_added_tokens_decoder().items()}
     spellings = {id_: token for token, id_ in tokenizer.get_vocab().items()} | added
     widths = np.zeros(max(spellings) + 1, np.int64)
     widths[list(spellings)] = list(map(len, spellings.values()))
@@ -59,8 +59,9 @@ def load_encoder(definition: bytes, special_as_text: bool) -> Callable[[pa.Array
 
 
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether this is plain byte-level BPE, whose tokens spell their bytes and span no two words."""
+    """Whether this is plain byte-level BPE, whose tokens spell their bytes and stay in a word."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -69,8 +70,6 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and not any(
-            token.lstrip or token.rstrip or token.single_word or token.content.split() != [token.content]
-            for token in tokenizer.get_added_tokens_decoder().values()
-        )
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(token.content.split() == [token.content] for token in added)
     )

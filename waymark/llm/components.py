@@ -1,7 +1,8 @@
 """Connected components of a table of links.
 
 Each task first shrinks a bounded batch of links to stars. Alternating large-star and small-star
-steps (Kiveris and others, 2014) then join the stars of all batches in a logarithmic number of steps.
+steps (Kiveris and others, 2014) then join the stars of all batches in a logarithmic number of
+steps.
 """
 
 from __future__ import annotations
@@ -53,15 +54,17 @@ def _star_steps(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("low"), F.count("*").alias("n"))
-    return nodes.where("low < node and n > 1").count() == 0
+    is_inner = (F.min("other") < F.col("node")) & (F.count("*") > 1)
+    nodes = _both_ways(links).groupBy("node").agg(is_inner.alias("is_inner"))
+    return nodes.where("is_inner").count() == 0
 
 
 def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATCH) -> DataFrame:
     """Each ``node`` that a smaller one can be reached from, with the least such as ``component``.
 
-    ``links`` has two columns of integers and should be cheap to read twice. Their direction, repeats
-    and links with a null don't matter. A node that is not listed is the least of its component.
+    ``links`` has two columns of integers and should be cheap to read twice. Their direction,
+    repeats and links with a null don't matter. A node that is not listed is the least of its
+    component.
     """
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +77,8 @@ def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATC
         if held:
             yield _stars(pa.Table.from_batches(held))
 
-    links = links.toDF("node", "other").dropna().select(F.col("node").cast("long"), F.col("other").cast("long"))
+    ends = (F.col(name).cast("long") for name in ("node", "other"))
+    links = links.toDF("node", "other").select(*ends).dropna()
     tasks = max(math.ceil(links.count() / links_per_batch), 1)
     stars = store(links.coalesce(tasks).mapInArrow(shrink, links.schema))
     while not _are_stars(stars):

@@ -30,11 +30,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def sliding(values: Column, length: int, combine: Callable[[Column, Column, int], Column]) -> Column:
+def sliding(
+    values: Column, length: int, combine: Callable[[Column, Column, int], Column]
+) -> Column:
     """One summary for each run of ``length`` values, from a logarithmic number of passes.
 
-    ``combine(left, right, distance)`` merges the summaries of two runs that start so far apart. They
-    overlap only in the last pass, and not if the length is a power of two.
+    ``combine(left, right, distance)`` merges the summaries of two runs that start so far apart.
+    They overlap only in the last pass, and not if the length is a power of two.
     """
 
     def widen(runs: Column) -> Column:

@@ -121,7 +121,7 @@ def shared_marks(left: Column, right: Column) -> Column:
 
 def as_string(fingerprint: Column | str) -> Column:
     """A fingerprint as comma-separated ``hash:position`` entries."""
-    entries = F.transform(fingerprint, lambda mark: F.concat_ws(":", mark["hash"], mark["position"]))
+    entries = F.transform(fingerprint, lambda mark: F.concat_ws(":", mark.hash, mark.position))
     return F.array_join(entries, ",")
 
 

@@ -20,8 +20,8 @@ ENTRY_BYTES = 150
 class ChunkMemo:
     """Token ids for texts that can be cut into chunks which encode independently, such as words.
 
-    ``find_cuts`` takes the ``utf8_bytes`` of texts and marks the bytes before which they may be cut.
-    ``encode_chunks`` gives a list of ids for each chunk.
+    ``find_cuts`` takes the ``utf8_bytes`` of texts and marks the bytes before which they may be
+    cut. ``encode_chunks`` gives a list of ids for each chunk.
     """
 
     def __init__(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm import bins
-from waymark.llm.arrays import offsets_of, text_slices
+from waymark.llm.arrays import as_blobs, offsets_of, text_slices
 from waymark.llm.byte_pairs import load_encoder
 from waymark.llm.memo import TOKEN
 from waymark.llm.vocabularies import read_vocabulary
@@ -40,9 +40,9 @@ def cut_into_pieces(
 
     All pieces of a document but the first are full. A row has the ``doc_id``, the number of the
     ``piece``, the count of ids before it as ``start``, its ``length`` and its ``ids`` as
-    little-endian 32-bit integers. A null or empty text gives one piece of ``end_id`` alone. Repeated
-    rows give their pieces again, other columns are ignored, and no rows give no rows. The spelling
-    of a special token in a text becomes that token, unless ``special_as_text``.
+    little-endian 32-bit integers. A null or empty text gives one piece of ``end_id`` alone.
+    Repeated rows give their pieces again, other columns are ignored, and no rows give no rows. The
+    spelling of a special token in a text becomes that token, unless ``special_as_text``.
     """
     definition = read_vocabulary(tokenizer_path, TOKENIZER_FILE)
 
@@ -54,8 +54,7 @@ def cut_into_pieces(
         end = totals[owner] - (counts[owner] - 1 - piece) * capacity
         length = np.minimum(end, capacity)
         stream = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id).astype(TOKEN)
-        ends = (offsets_of(length) * TOKEN.itemsize).astype(np.int32)
-        packed = pa.Array.from_buffers(pa.binary(), len(owner), [None, *map(pa.py_buffer, (ends, stream))])
+        packed = as_blobs(stream, offsets_of(length))
         columns = [doc_ids.take(owner), piece.astype(np.int32), end - length, length, packed]
         return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
@@ -92,8 +91,9 @@ def pack_pieces(
         return pa.table({"serial": group["serial"], "sequence_id": sequence_id, "offset": offset})
 
     sizes = stored.select("serial", "row.doc_id", "row.piece", "row.length")
+    dealt = F.pmod(F.xxhash64("doc_id", "piece", "length"), groups).cast("int")
     places = (
-        sizes.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "length"), groups).cast("int"))
+        sizes.withColumn("group", dealt)
         .repartitionById(groups, "group")
         .groupBy("group")
         .applyInArrow(place, "serial long, sequence_id long, offset long")
@@ -107,9 +107,10 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("members")
-    return packed.groupBy("sequence_id").agg(members).select(
+    sequences = packed.groupBy("sequence_id").agg(members)
+    return sequences.select(
         "sequence_id",
-        F.aggregate("members.ids", F.lit(b""), lambda left, right: F.concat(left, right)).alias("ids"),
+        F.aggregate("members.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
         F.col("members.doc_id").alias("doc_ids"),
         F.col("members.offset").alias("offsets"),
     )

@@ -199,7 +199,7 @@ def apply_thresholds(measures: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def judge_quality(documents: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """One row per input row: the columns of ``measure``, its ``outliers`` and whether it is ``kept``.
+    """Per input row: the columns of ``measure``, its ``outliers`` and whether it is ``kept``.
 
     A null or blank text has all counts 0 and fails. A null language or source is a group of its
     own, repeated rows count again, other columns are ignored, and no rows give no rows.

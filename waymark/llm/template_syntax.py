@@ -202,7 +202,9 @@ class _Parser:
         value = self.operation(0)
         if self.accept("if"):
             test = self.operation(0)
-            value = Choice(test, value, self.expression() if self.accept("else") else Constant(None))
+            value = Choice(
+                test, value, self.expression() if self.accept("else") else Constant(None)
+            )
         self.expect(*closing)
         return value
 
@@ -211,7 +213,9 @@ class _Parser:
             return self.suffixed(self.atom())
         if PRECEDENCE[level] == ("not",):
             is_negated = self.accept("not")
-            return Apply("not", (self.operation(level),)) if is_negated else self.operation(level + 1)
+            return Apply(
+                "not", (self.operation(level),)
+            ) if is_negated else self.operation(level + 1)
         left = self.operation(level + 1)
         while symbol := self.accept(*PRECEDENCE[level]):
             right = self.operation(level + 1)

@@ -136,7 +136,9 @@ def _fold_expression(node: Expression, known: dict, functions: Functions) -> Exp
             return Constant(known[name])
         case Choice():
             test, *outcomes = (_fold_expression(part, known, functions) for part in node)
-            return outcomes[not test.value] if isinstance(test, Constant) else Choice(test, *outcomes)
+            return outcomes[not test.value] if isinstance(test, Constant) else Choice(
+                test, *outcomes
+            )
         case Apply(name, arguments):
             if name not in functions:
                 raise TemplateError(f"There is no filter {name!r}.")

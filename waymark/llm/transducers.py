@@ -56,7 +56,8 @@ class Lexicon:
         """An arc for every occurrence of a string within one of the texts."""
         is_end = np.zeros(len(data) + 1, bool)
         is_end[offsets] = True
-        start, state, found = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int64), []
+        start, state = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int64)
+        found = []
         while len(start):
             end = start + len(found) + 1
             state = self._transitions.get_indexer(state << 8 | data[end - 1]) + 1

@@ -1,8 +1,8 @@
 """URL filtering by a curated list of rules, and by association rules where the list is silent.
 
-FP-growth finds the combinations of URL tokens that predict the label 'block' with enough support and
-confidence. Each such rule is filed in an inverted index under its rarest token, so a URL is checked
-only against the rules filed under its own tokens.
+FP-growth finds the combinations of URL tokens that predict the label 'block' with enough support
+and confidence. Each such rule is filed in an inverted index under its rarest token, so a URL is
+checked only against the rules filed under its own tokens.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def url_tokens(url: Column | str) -> Column:
 
 
 def apply_list(pages: DataFrame, rules: Sequence[ListRule]) -> DataFrame:
-    """Add each ``url``'s ``host`` and ``path``, and the longest fitting ``rule`` with its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     Both are null if no rule fits. Of equally long rules, the first listed wins.
     """
@@ -117,11 +117,13 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     A rule has the ``tokens`` that a URL must all have to be blocked, its ``confidence`` and
     ``support``, and the ``token`` that it is filed under. A rule that holds without one of its
-    tokens too is dropped. Null labels and URLs without tokens are ignored; repeated rows count again.
+    tokens too is dropped. Null labels and URLs without tokens are ignored; repeated rows count
+    again.
     """
 
     def baskets_of(tokens: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1)), F.lit(mining.basket_size))
+        last = F.greatest(F.size(tokens), F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(mining.basket_size))
         return F.transform(starts, lambda start: F.slice(tokens, start, mining.basket_size))
 
     with_label = F.when(F.col("label") == BLOCK, F.array_append("items", BLOCK))
@@ -147,7 +149,10 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .join(shorter, "others", "left")
         .join(frequencies, "token")
         .groupBy(*rules.columns)
-        .agg(F.min(F.struct("count", "token"))["token"].alias("token"), F.count("is_needless").alias("needless"))
+        .agg(
+            F.min(F.struct("count", "token"))["token"].alias("token"),
+            F.count("is_needless").alias("needless"),
+        )
         .where(F.col("needless") == 0)
         .drop("needless")
     )
@@ -159,7 +164,8 @@ def match_rules(token_sets: DataFrame, index: DataFrame) -> DataFrame:
     The highest confidence wins, then the highest support, then the first by its tokens.
     """
     own = F.split("token_set", " ")
-    postings = materialize(token_sets.select("token_set").distinct()).withColumn("token", F.explode(own))
+    distinct = materialize(token_sets.select("token_set").distinct())
+    postings = distinct.withColumn("token", F.explode(own))
     rank = F.struct(-F.col("confidence"), -F.col("support"), "tokens")
     return (
         lookup(postings, "inner", token=materialize(index))
@@ -173,7 +179,7 @@ def match_rules(token_sets: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[ListRule], index: DataFrame) -> DataFrame:
-    """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule``, ``confidence``.
+    """Per row: ``page_id``, what ``apply_list`` adds, a ``mined_rule`` and its ``confidence``.
 
     The verdict is that of the list. Where no listed rule fits, it is 'block' if a mined rule does,
     and otherwise 'allow'. A URL that is null or has no ``://`` has an empty host and path and is
