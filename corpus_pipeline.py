@@ -1,8 +1,8 @@
 """From raw documents to a plan of packed training sequences, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept and the folder of raw tables.
-All but the last return the columns that they were given. A null text counts as empty and stays null,
-rows that share an id stay or go together as near duplicates, and no rows give no rows.
+Each stage takes a session, the documents that the stage before it kept and the folder of raw
+tables. All but the last return the columns that they were given. A null text counts as empty and
+stays null, rows that share an id stay or go together as near duplicates, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +32,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur twice or more, and drop the documents that were nothing else."""
+    """Cut out the passages that occur twice or more, and drop documents that were nothing else."""
     others = F.struct("*").withField("text", F.lit("")).alias("others")
     cleaned = passages.remove_repeated_passages(docs.select("doc_id", "text", others))
     kept = cleaned.where("n_removed = 0 or n_removed < n_words")
-    return _recount(kept.select(F.inline(F.array(F.col("others").withField("text", F.col("text"))))))
+    rows = kept.select(F.col("others").withField("text", F.col("text")).alias("row"))
+    return _recount(rows.select("row.*"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
