@@ -4,6 +4,7 @@ import pytest
 
 from tests.books import Raw, archive, day, package, table_book, workbook
 from tests.compare import rows_of
+from waymark.sources import inbox, workbooks
 from waymark.sources.inbox import LAYOUTS, read_inbox, scan_dataset_files
 from waymark.sources.schemas import RAW_TABLES
 from waymark.sources.workbooks import (
@@ -69,6 +70,42 @@ def test_a_real_folder_serves_as_an_inbox(spark, tmp_path):
     assert rows_of(modes, "member_path", "visit_mode_name") == expected
 
 
+def test_no_file_of_a_real_folder_is_passed_over(spark, tmp_path):
+    files = {
+        ".held/x/Mode.xlsx": (MODES, "ok"),
+        "_late/Mode.xlsx": (MODES, "ok"),
+        "a=1/{b}*é%41#?/Mode.xlsx": (MODES, "ok"),
+        "e/Mode.xlsx": (b"", "unreadable"),
+        "z/_empty.zip": (b"", "unreadable"),
+    }
+    for path, (content, _) in files.items():
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_bytes(content)
+    verdicts = validate_workbooks(parse_workbooks(scan_dataset_files(read_inbox(spark, tmp_path))))
+    expected = [(f"{tmp_path}/{path}", status) for path, (_, status) in files.items()]
+    assert rows_of(verdicts, "file_path", "status") == expected
+
+
+@pytest.mark.parametrize("is_folder", [False, True])
+def test_a_member_too_big_to_hand_on_is_read_whole_or_not_at_all(
+    spark, tmp_path, monkeypatch, is_folder
+):
+    monkeypatch.setattr(inbox, "UNPACKED_BYTES", 100)
+    monkeypatch.setattr(workbooks, "ROWS_PER_BATCH", 7)
+    header, row = '<row><c t="s"><v>0</v></c></row>', "<row><c><v>1</v></c></row>"
+    content = archive(
+        table_book("visit_modes", *((key, "Solo") for key in range(50))),
+        ("broken late/Mode.xlsx", package(header + row * 5000 + "<row><c>", ["VisitModeId"])),
+    )
+    (tmp_path / "big.zip").write_bytes(content)
+    files = read_inbox(spark, tmp_path) if is_folder else inbox_of(spark, {"big.zip": content})
+    found = scan_dataset_files(files)
+    assert rows_of(found, "is_packed") == [(True,)] * 2
+    sheets = parse_workbooks(found)
+    assert rows_of(read_workbooks(sheets, "visit_modes"), "visit_mode_id") == list(zip(range(50)))
+    assert rows_of(unreadable_files(sheets), "member_path") == [("broken late/Mode.xlsx",)]
+
+
 def test_which_cells_give_an_integer(spark):
     cases = [
         (4, 4, 4),

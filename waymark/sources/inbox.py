@@ -1,23 +1,26 @@
 """Finding the tables' workbooks in an inbox of folders and ZIP archives.
 
-An inbox is a DataFrame of files: ``file_path``, ``modified_at`` and ``file_bytes``.
+An inbox is a DataFrame of files: ``file_path``, ``modified_at`` and ``file_bytes``. Where the bytes
+are null, tasks read the file at that path. No size decides whether a file is read.
 """
 
 from __future__ import annotations
 
 import io
 from collections.abc import Iterable, Iterator, Mapping
-from typing import NamedTuple
+from contextlib import AbstractContextManager
+from typing import BinaryIO, NamedTuple
 from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, TimestampNTZType
+from pyspark.sql.types import BinaryType, BooleanType, TimestampNTZType
 
+from waymark.sources.files import list_files, open_file
+from waymark.sources.folders import Folder
 from waymark.sources.schemas import LONG, TEXT, schema
-from waymark.sources.tables import arrival_options
 from waymark.sources.xlsx import DAMAGE
 
 
@@ -54,74 +57,70 @@ LAYOUTS = {
 }
 
 ORIGIN = schema(file_path=TEXT, member_path=TEXT, modified_at=TimestampNTZType(), table_name=TEXT)
-WORKBOOKS = schema(ORIGIN, byte_count=LONG, content=BinaryType())
 
-FOLDER_SOURCE = {
-    "format": "binaryFile",
-    "schema": "path string, modificationTime timestamp, length long, content binary",
-    "recursiveFileLookup": True,
-    "pathGlobFilter": "*.{xlsx,zip}",
-}
+# ``content`` is the workbook, or else the archive around it if ``is_packed``. It is null where that
+# is still to be read from ``file_path``.
+WORKBOOKS = schema(ORIGIN, byte_count=LONG, content=BinaryType(), is_packed=BooleanType())
 
 ARCHIVE_SUFFIX = ".zip"
 MEMBER_SIGNATURE = b"PK\x03\x04"
 
-# An archive member beyond this doesn't fit a Spark row, and is reported as unreadable.
-MAX_WORKBOOK_BYTES = 2**30
+# A larger member stays in its archive, and is streamed out of it by the task that parses it.
+UNPACKED_BYTES = 2**26
 BATCH_BYTES = 2**24
 
 
-def _as_inbox(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
 def read_inbox(spark: SparkSession, root: str) -> DataFrame:
-    """The workbooks and archives at any depth below a folder. Spark leaves out empty files."""
-    return _as_inbox(spark.read.load(str(root), **FOLDER_SOURCE))
+    """Every file at any depth below a folder, with its ``byte_count``."""
+    return list_files(Folder(spark, str(root))).withColumn("file_bytes", F.lit(None).cast("binary"))
 
 
-def stream_inbox(spark: SparkSession, root: str) -> DataFrame:
-    """The same as a stream of the files that the folder has or gains."""
-    return _as_inbox(spark.readStream.load(str(root), **FOLDER_SOURCE, **arrival_options()))
+def open_delivered(path: str, content: bytes | None) -> AbstractContextManager[BinaryIO]:
+    """A file whose content is given, or else stored at its path."""
+    return open_file(path) if content is None else io.BytesIO(content)
 
 
-def _open_archive(content: bytes) -> ZipFile | None:
+def open_archive(file: BinaryIO) -> ZipFile | None:
     """The archive, or None if it is damaged."""
     try:
-        archive = ZipFile(io.BytesIO(content))
+        archive = ZipFile(file)
     except DAMAGE:
         return None
     # Workbooks are archives too, so a cut-off archive can pass for the last workbook inside it.
     start = min((member.header_offset for member in archive.infolist()), default=0)
-    return None if start > 0 and content.startswith(MEMBER_SIGNATURE) else archive
+    file.seek(0)
+    return None if start > 0 and file.read(len(MEMBER_SIGNATURE)) == MEMBER_SIGNATURE else archive
 
 
-def _member_content(archive: ZipFile, member: str) -> bytes | None:
-    if archive.getinfo(member).file_size > MAX_WORKBOOK_BYTES:
-        return None
+def _member_content(archive: ZipFile, member: str) -> bytes:
+    """The bytes of a member; none if it is damaged, which no one can take for a workbook."""
     try:
         return archive.read(member)
     except DAMAGE:
-        return None
-
-
-def _workbooks_in(path: str, content: bytes, wanted: Mapping[str, str]) -> Iterator[tuple]:
-    """Yield the member path, table name, size and content of each wanted workbook in a file."""
-    if not path.endswith(ARCHIVE_SUFFIX):
-        yield "", wanted[path.rpartition("/")[2]], len(content), content
-        return
-    archive = _open_archive(content)
-    if archive is None:
-        yield "", None, len(content), None
-        return
-    for member in dict.fromkeys(archive.namelist()):
-        if table_name := wanted.get(member.rpartition("/")[2]):
-            size = archive.getinfo(member).file_size
-            yield member, table_name, size, _member_content(archive, member)
+        return b""
+
+
+def _workbooks_in(path: str, content: bytes | None, wanted: Mapping[str, str]) -> Iterator[dict]:
+    """Yield the columns of ``WORKBOOKS`` that are special to each wanted workbook in a file."""
+    with open_delivered(path, content) as file:
+        whole = {"member_path": "", "byte_count": file.seek(0, io.SEEK_END), "is_packed": False}
+        if not path.endswith(ARCHIVE_SUFFIX):
+            yield whole | {"table_name": wanted[path.rpartition("/")[2]], "content": content}
+            return
+        if (archive := open_archive(file)) is None:
+            yield whole | {"content": b""}
+            return
+        for member in dict.fromkeys(archive.namelist()):
+            if table_name := wanted.get(member.rpartition("/")[2]):
+                size = archive.getinfo(member).file_size
+                is_packed = size > UNPACKED_BYTES
+                yield {
+                    "member_path": member,
+                    "table_name": table_name,
+                    "byte_count": size,
+                    "content": content if is_packed else _member_content(archive, member),
+                    "is_packed": is_packed,
+                }
 
 
 def scan_dataset_files(inbox: DataFrame, tables: Iterable[str] = LAYOUTS) -> DataFrame:
@@ -136,11 +135,9 @@ def scan_dataset_files(inbox: DataFrame, tables: Iterable[str] = LAYOUTS) -> Dat
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
-            path, arrival = file["file_path"], file["modified_at"]
-            for member, name, size, content in _workbooks_in(path, file["file_bytes"], wanted):
-                values = (path, member, arrival, name, size, content)
-                rows.append(dict(zip(WORKBOOKS.names, values)))
-                held += size
+            for workbook in _workbooks_in(file["file_path"], file.pop("file_bytes"), wanted):
+                rows.append(file | workbook)
+                held += len(workbook["content"] or b"")
                 if held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                     rows, held = [], 0

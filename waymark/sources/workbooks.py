@@ -6,8 +6,10 @@ reading and validation cannot disagree.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, islice
+from typing import BinaryIO
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType
 
 from waymark.session import task_count
-from waymark.sources.inbox import LAYOUTS, ORIGIN
+from waymark.sources.inbox import LAYOUTS, ORIGIN, open_delivered
 from waymark.sources.schemas import INT, RAW_TABLES, TEXT, schema
 from waymark.sources.xlsx import DAMAGE, EMPTY, ERROR, NUMBER, STRING, Cell, first_sheet_rows
 
@@ -24,21 +26,35 @@ from waymark.sources.xlsx import DAMAGE, EMPTY, ERROR, NUMBER, STRING, Cell, fir
 # file also has one row without a ``sheet_row``, whose ``missing_columns`` is null if unreadable.
 SHEETS = schema(ORIGIN, missing_columns=INT, sheet_row=INT, kinds=TEXT, texts=ArrayType(TEXT))
 
+ROWS_PER_BATCH = 20_000
+
 WHOLE_NUMBER_TEXT = r"\A *-?[0-9]+ *\z"
 
 
-def _sheet_records(content: bytes, headers: Sequence[str]) -> list[dict]:
-    """The record of a readable file, and one for each row that has something under a header."""
-    blank = Cell(EMPTY, None)
-    columns, records = [None] * len(headers), []
-    for number, cells in first_sheet_rows(content):
+def _sheet_records(file: BinaryIO, headers: Sequence[str]) -> Iterator[dict]:
+    """A record for each row that has something under a header, and then that of the file."""
+    blank, columns = Cell(EMPTY, None), [None] * len(headers)
+    for number, cells in first_sheet_rows(file):
         if number == 1:
             leftmost = {cells[column].text: column for column in sorted(cells, reverse=True)}
             columns = [leftmost.get(header) for header in headers]
         elif any(column in cells for column in columns):
             kinds, texts = zip(*(cells.get(column, blank) for column in columns))
-            records.append({"sheet_row": number, "kinds": "".join(kinds), "texts": texts})
-    return [{"missing_columns": columns.count(None)}, *records]
+            yield {"sheet_row": number, "kinds": "".join(kinds), "texts": texts}
+    yield {"missing_columns": columns.count(None)}
+
+
+def _all_or_nothing(read: Callable[[], Iterator[dict]]) -> Iterable[dict]:
+    """The records of a sound file, or else the empty one that marks it as unreadable.
+
+    A sheet that is too long to hold is read twice: to see that it ends well, and to hand it on.
+    """
+    try:
+        records = read()
+        held, more = list(islice(records, ROWS_PER_BATCH)), sum(1 for _ in records)
+    except DAMAGE:
+        return [{}]
+    return read() if more else held
 
 
 def parse_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -50,18 +66,21 @@ def parse_workbooks(workbooks: DataFrame) -> DataFrame:
     headers = dict(LAYOUTS.values())
     arrow_schema = to_arrow_schema(SHEETS)
 
-    def read(content: bytes | None, **file) -> pa.RecordBatch:
-        if content is not None:
-            with suppress(*DAMAGE):
-                records = _sheet_records(content, headers[file["table_name"]])
-                return pa.RecordBatch.from_pylist([file | row for row in records], arrow_schema)
-        return pa.RecordBatch.from_pylist([file], arrow_schema)
+    def read(content: bytes | None, is_packed: bool, **origin) -> Iterator[dict]:
+        def records() -> Iterator[dict]:
+            book = ZipFile(file).open(origin["member_path"]) if is_packed else file
+            return _sheet_records(book, headers.get(origin["table_name"], ()))
+
+        with open_delivered(origin["file_path"], content) as file:
+            yield from (origin | record for record in _all_or_nothing(records))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (read(**file) for batch in batches for file in batch.to_pylist())
+        files = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for rows in batched((row for file in files for row in read(**file)), ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     dealt = workbooks.repartition(task_count(workbooks.sparkSession), "file_path", "member_path")
-    return dealt.select(*ORIGIN.names, "content").mapInArrow(parse, SHEETS)
+    return dealt.select(*ORIGIN.names, "content", "is_packed").mapInArrow(parse, SHEETS)
 
 
 def _cell_kind(index: int) -> Column:

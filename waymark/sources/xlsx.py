@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import lzma
 import posixpath
 import re
@@ -10,11 +9,11 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
-# What reading damaged bytes from memory can raise, from the container down to a cell's text.
+# What reading damaged bytes can raise, from the container down to a cell's text.
 DAMAGE = (
     BadZipFile,
     zlib.error,
@@ -76,9 +75,9 @@ def _row_cells(row: ElementTree.Element, strings: list[str], ns: str) -> dict[in
     return cells
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
+def first_sheet_rows(file: BinaryIO) -> Iterator[tuple[int, dict[int, Cell]]]:
     """Yield each row's number, and its non-empty cells under their column numbers."""
-    with ZipFile(io.BytesIO(content)) as book:
+    with ZipFile(file) as book:
         main = "xl/workbook.xml"
         if main not in book.namelist():
             main = _related_parts(book, "")["officeDocument"]

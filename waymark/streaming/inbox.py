@@ -7,9 +7,9 @@ from pyspark.sql.types import TimestampNTZType
 
 from waymark.operators.deliveries import DELIVERY_ORDER, latest_deliveries
 from waymark.sources.folders import Folder
-from waymark.sources.inbox import ORIGIN, scan_dataset_files
+from waymark.sources.inbox import ORIGIN, read_inbox, scan_dataset_files
 from waymark.sources.keyed import KeyedTable
-from waymark.sources.schemas import INT, TEXT, VISITS, schema
+from waymark.sources.schemas import INT, RAW_TABLES, TEXT, VISITS, schema
 from waymark.sources.scratch import materialize
 from waymark.sources.workbooks import parse_workbooks, read_workbooks, unreadable_files
 from waymark.streaming.sinks import AppendTable, Stream, start_batches
@@ -19,22 +19,54 @@ DELIVERED_VISITS = schema(
 )
 
 
-def stream_workbook_ingest(
-    inbox: DataFrame, workspace: Folder, interval: str | None = None
-) -> Stream:
-    """Keep the latest version of every delivered visit, and a list of the unreadable files.
+class _Ingest:
+    """The latest version of every delivered visit, and a list of the unreadable files.
 
     Versions compete by their place in the inbox, so an older file that arrives late loses.
     """
-    folder = workspace / "streams/workbook_ingest"
-    table = KeyedTable(folder / "table", DELIVERED_VISITS, ["transaction_id"], DELIVERY_ORDER)
-    unreadable = AppendTable(folder / "unreadable_files", ORIGIN)
 
-    def ingest(files: DataFrame, batch_id: int) -> None:
+    def __init__(self, workspace: Folder) -> None:
+        self.folder = workspace / "streams/workbook_ingest"
+        self._unreadable = AppendTable(self.folder / "unreadable_files", ORIGIN)
+        self._table = KeyedTable(
+            self.folder / "table", DELIVERED_VISITS, ["transaction_id"], DELIVERY_ORDER
+        )
+
+    def take(self, files: DataFrame, batch_id: int) -> None:
         sheets = materialize(parse_workbooks(scan_dataset_files(files, ["visits"])))
-        unreadable.append(unreadable_files(sheets), batch_id)
+        self._unreadable.append(unreadable_files(sheets), batch_id)
         delivered = read_workbooks(sheets, "visits")
-        table.upsert(latest_deliveries(delivered, "transaction_id"), batch_id)
+        self._table.upsert(latest_deliveries(delivered, "transaction_id"), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("modified_at")
+
+
+def stream_workbook_ingest(
+    inbox: DataFrame, workspace: Folder, interval: str | None = None
+) -> Stream:
+    """Keep the latest version of every visit in a stream of delivered files."""
+    ingest = _Ingest(workspace)
+    return Stream(start_batches(inbox, ingest.take, ingest.folder, interval), ingest.read)
+
+
+def watch_inbox(root: str, workspace: Folder, interval: str | None = None) -> Stream:
+    """The same for the files that a real folder has or gains, under any name.
+
+    Each batch lists the folder. It notes the files that are new or changed before it reads them, so
+    that it takes the same ones if it is repeated after a stop.
+    """
+    spark, ingest = workspace.spark, _Ingest(workspace)
+    seen = AppendTable(ingest.folder / "seen_files", RAW_TABLES["workbook_files"])
+
+    def look(tick: DataFrame, batch_id: int) -> None:
+        if not seen.has(batch_id):
+            listed = read_inbox(spark, root)
+            new = materialize(listed.join(seen.read(), ["file_path", "modified_at"], "left_anti"))
+            if new.isEmpty():
+                return
+            seen.append(new, batch_id)
+        ingest.take(seen.read(batch_id), batch_id)
 
-    query = start_batches(inbox, ingest, folder, interval)
-    return Stream(query, lambda: table.read().drop("modified_at"))
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return Stream(start_batches(ticks, look, ingest.folder, interval), ingest.read)
