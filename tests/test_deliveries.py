@@ -4,8 +4,9 @@ import pytest
 
 from tests import tables
 from tests.books import archive, day, delivery, table_book
-from tests.compare import assert_matches_sql, rows_of
-from waymark.plans import deliveries, preparation_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from waymark.plans import deliveries, inputs, preparation_sql
+from waymark.sources import master as saved
 from waymark.sources.master import load_master
 from waymark.sources.tables import TABLE_NAMES
 
@@ -98,6 +99,25 @@ def test_a_refreshed_master_equals_a_full_rebuild(spark, data_dir, workspace, tm
     assert_matches_sql(vocabularies, preparation_sql.LABEL_VOCABULARIES, changed_dir)
 
 
+def test_the_csv_copy_agrees_with_the_master_even_after_a_stop(
+    spark, data_dir, workspace, monkeypatch
+):
+    def write_some_and_stop(rows, folder, write=saved.write_master_csv):
+        write(rows.limit(1), folder)
+        raise InterruptedError
+
+    def copy():
+        return saved.read_master_csv(saved.master_folder(workspace))
+
+    saved.save_master(inputs.master(spark, data_dir), workspace, with_csv=True)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(saved, "write_master_csv", write_some_and_stop)
+        deliveries.refresh_master(spark, data_dir, workspace.path)
+    for rows in (load_master(workspace).rows, copy()):
+        assert_matches_sql(rows, preparation_sql.MASTER, data_dir)
+    assert_same_rows(deliveries.refresh_master(spark, data_dir, workspace.path), copy())
+
+
 def test_workbooks_give_the_same_master_as_tables(spark, worked_dir, tmp_path):
     books = [table_book(name, *START[name], (None, 1)) for name in TABLE_NAMES]
     files = [

@@ -15,7 +15,7 @@ from waymark.session import in_parallel
 from waymark.sources.folders import Folder
 from waymark.sources.inbox import scan_dataset_files
 from waymark.sources.keyed import KeyedTable
-from waymark.sources.master import MASTER_CSV, Master, load_master, write_master_csv
+from waymark.sources.master import MASTER_CSV, Master, load_master, master_folder
 from waymark.sources.schemas import RAW_TABLES, VISITS, id_column
 from waymark.sources.scratch import materialize, scratch_folder
 from waymark.sources.tables import TABLE_NAMES, Tables
@@ -52,9 +52,8 @@ def delivered_changes(
 
 def prepare_master_from_workbooks(inbox: DataFrame, workspace: Folder) -> Master:
     """Save the master, and its CSV copy, for the nine tables as the inbox has them."""
-    master = rebuild_master(Tables(**delivered_changes(inbox, TABLE_NAMES, workspace)), workspace)
-    write_master_csv(master.rows, workspace)
-    return master
+    tables = Tables(**delivered_changes(inbox, TABLE_NAMES, workspace))
+    return rebuild_master(tables, workspace, with_csv=True)
 
 
 def stored_table(name: str, start: DataFrame, workspace: Folder) -> KeyedTable:
@@ -92,7 +91,7 @@ def refresh_master(tables: Tables, inbox: DataFrame, workspace: Folder) -> Maste
     The raw visits aren't read again: the dictionaries stay as they are, so a rejected visit comes
     back only through a correction, which is a whole row. Every row is then described anew, since
     one delivery can move the statistics and the label codes of all. A stop leaves the old master
-    or the new one. A CSV copy, if there is one, is rewritten afterwards.
+    or the new one, each with its own CSV copy if the old one had one.
     """
     saved = load_master(workspace).rows.select(VISITS.names).distinct()
     changes = delivered_changes(inbox, ["visits", "users", "attractions"], workspace)
@@ -111,7 +110,4 @@ def refresh_master(tables: Tables, inbox: DataFrame, workspace: Folder) -> Maste
         ],
     )
     current = replace(tables, visits=visits, users=users, attractions=attractions)
-    master = rebuild_master(current, workspace)
-    if workspace.has(MASTER_CSV):
-        write_master_csv(master.rows, workspace)
-    return master
+    return rebuild_master(current, workspace, with_csv=master_folder(workspace).has(MASTER_CSV))

@@ -37,14 +37,22 @@ def load_vocabularies(folder: Folder) -> DataFrame:
     return load_table(folder, "label_vocabularies", schemas.VOCABULARIES)
 
 
-def save_master(master: Master, workspace: Folder) -> None:
-    """Replace the saved master. Its rows and vocabularies change together or not at all."""
+def save_master(master: Master, workspace: Folder, with_csv: bool = False) -> None:
+    """Replace the saved master. Rows, vocabularies and CSV copy change together or not at all."""
     with saving(workspace / MASTER) as version:
         writes = [
             lambda: version.write("rows", master.rows),
             lambda: save_vocabularies(master.vocabularies, version),
         ]
-        in_parallel(workspace.spark, writes)
+        rows, _ = in_parallel(workspace.spark, writes)
+        if with_csv:
+            write_master_csv(rows, version)
+
+
+def master_folder(workspace: Folder) -> Folder:
+    """The folder of the master that is in force, which also holds its CSV copy if it has one."""
+    with loading(workspace / MASTER, "master table") as version:
+        return version
 
 
 def has_master(workspace: Folder) -> bool:
@@ -58,23 +66,23 @@ def load_master(workspace: Folder) -> Master:
         return Master(load_table(version, "rows", schemas.MASTER), load_vocabularies(version))
 
 
-def write_master_csv(rows: DataFrame, workspace: Folder) -> None:
-    """Overwrite the CSV copy of the master. Null is an empty field, and empty text is ``""``."""
+def write_master_csv(rows: DataFrame, folder: Folder) -> None:
+    """Write master rows as CSV in a folder. Null is an empty field, and empty text is ``""``."""
     rows.write.mode("overwrite").options(
         **CSV_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_CSV_FILE,
-    ).csv((workspace / MASTER_CSV).path)
+    ).csv((folder / MASTER_CSV).path)
 
 
-def read_master_csv(workspace: Folder) -> DataFrame:
-    """Read the CSV copy of the master back, failing on any row that doesn't fit the schema."""
-    reader = workspace.spark.read.schema(schemas.MASTER).options(
+def read_master_csv(folder: Folder) -> DataFrame:
+    """Read a folder's CSV master rows back, failing on any row that doesn't fit the schema."""
+    reader = folder.spark.read.schema(schemas.MASTER).options(
         **CSV_DIALECT,
         multiLine=True,
         mode="FAILFAST",
         # Empty fields are null whatever this is; the default would also turn "" into null.
         nullValue=uuid.uuid4().hex,
     )
-    return reader.csv((workspace / MASTER_CSV).path)
+    return reader.csv((folder / MASTER_CSV).path)
