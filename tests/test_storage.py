@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, rows_of
 from waymark.jobs import exploration, recommender, scoring
 from waymark.plans import inputs, preparation, preparation_sql, reports_sql
+from waymark.sources.folders import Folder
 from waymark.sources.keyed import KeyedTable
-from waymark.sources.master import Master, load_master, read_master_csv, save_master
+from waymark.sources.master import Master, load_master, master_folder, read_master_csv, save_master
 from waymark.sources.schemas import INT, TEXT, schema
 from waymark.sources.scratch import checkpoint_root, materialize, scratch_scope
 from waymark.sources.versions import ArtifactError, saving
+from waymark.streaming.sinks import AppendTable
 
 NOTES = schema(key=INT, edition=INT, note=TEXT)
 
@@ -29,7 +31,8 @@ def test_preparing_twice_replaces_every_output(spark, odd_dir, worked_dir, works
     assert_matches_sql(load_master(workspace).rows, preparation_sql.MASTER, odd_dir)
     vocabularies = load_master(workspace).vocabularies
     assert_matches_sql(vocabularies, preparation_sql.LABEL_VOCABULARIES, odd_dir)
-    assert_matches_sql(read_master_csv(workspace), preparation_sql.MASTER, odd_dir)
+    copy = read_master_csv(master_folder(workspace))
+    assert_matches_sql(copy, preparation_sql.MASTER, odd_dir)
     for name, sql in {
         "table_shapes": preparation_sql.TABLE_SHAPES,
         "null_profile": preparation_sql.NULL_PROFILE,
@@ -102,6 +105,27 @@ def test_precedence_outranks_arrival_and_a_step_counts_once(spark, workspace):
     assert rows_of(table.read()) == [(1, 5, "kept"), (2, 6, None)]
 
 
+def test_a_writer_lists_the_old_versions_only_once(spark, workspace, monkeypatch):
+    table = KeyedTable(workspace, NOTES, ["key"], max_changes=1)
+    table.upsert(spark.createDataFrame([(0, 0, "first")], NOTES), step=0)
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        for step in (1, 2):
+            table.upsert(spark.createDataFrame([(1, step, "later")], NOTES), step)
+    reader = KeyedTable(workspace, NOTES, ["key"])
+    assert rows_of(reader.read()) == rows_of(table.read()) == [(0, 0, "first"), (1, 2, "later")]
+
+
+def test_a_batch_is_seen_only_once_it_is_complete(spark, workspace):
+    table, rows = AppendTable(workspace, NOTES), spark.createDataFrame([(1, 1, "whole")], NOTES)
+    table.append(rows, 9)
+    workspace.write("batch_id=10", rows)
+    assert table.read().count() == 1
+    table.append(rows.union(rows), 10)
+    table.append(rows.limit(0), 10)
+    assert table.read().count() == 3
+
+
 def test_a_scope_frees_only_its_own_scratch_tables(spark):
     [outer, *_] = materialize(spark.range(3)).inputFiles()
     with scratch_scope(spark):

@@ -10,9 +10,21 @@ import pytest
 from tests import least_squares, tables
 from tests.books import day, delivery
 from tests.compare import assert_matches_sql, rows_of, run_sql
-from waymark.plans import features_sql, preparation_sql, recommendations_sql, streams, streams_sql
+from waymark.jobs.training import RATING_MODEL
+from waymark.models import rating
+from waymark.models.predictor import save_model
+from waymark.plans import (
+    features_sql,
+    inputs,
+    preparation_sql,
+    recommendations_sql,
+    streams,
+    streams_sql,
+)
 from waymark.sources.keyed import KeyedTable
 from waymark.sources.tables import read_table, stream_table
+from waymark.sources.versions import is_saved
+from waymark.streaming.inbox import watch_inbox
 from waymark.streaming.sinks import AppendTable
 from waymark.streaming.visits import stream_entity_stats
 
@@ -88,6 +100,35 @@ def test_each_trip_is_scored_once(shuffled, odd_dir):
     np.testing.assert_allclose(scores, np.column_stack([trips.request_id, predict(trips)]))
 
 
+def test_the_stream_and_training_never_take_each_others_model(spark, odd_dir, workspace):
+    master = inputs.master(spark, odd_dir)
+    train = rating.rating_training_set(rating.rating_examples(master.rows))
+    winner = rating.fit_forest_regressor(train, trees=1, depth=1)
+    save_model(winner, master.vocabularies, workspace / "trained first" / RATING_MODEL)
+    before, after = (
+        rows_of(streams.stream_predict_ratings(spark, odd_dir, (workspace / name).path))
+        for name in ("streamed first", "trained first")
+    )
+    np.testing.assert_allclose(after, before)
+    assert not is_saved(workspace / "streamed first" / RATING_MODEL)
+
+
+def test_a_watched_folder_loses_no_file_across_a_crash(spark, workspace, tmp_path, monkeypatch):
+    def deliver(folder, key):
+        path, _, content = delivery(f"inbox/{folder}", 1, "visits", (key, 1, 2024, 5, 2, 10, 4))
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_bytes(content)
+
+    def watch(*_):
+        return watch_inbox(str(tmp_path / "inbox"), workspace).drain()
+
+    deliver("_late", 1)
+    assert rows_of(watch(), "transaction_id") == rows_of(watch(), "transaction_id") == [(1,)]
+    deliver(".held/[a] b%20", 2)
+    stored = run_with_a_crash(spark, monkeypatch, watch, None, None)
+    assert rows_of(stored, "transaction_id") == [(1,), (2,)]
+
+
 def test_an_older_file_that_arrives_later_replaces_nothing(spark, in_two_parts, tmp_path):
     def visit(key, rating):
         return (key, 1, 2024, 5, 2, 10, rating)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from waymark.sources.scratch import materialize
 from waymark.sources.versions import COMMITTED, committed_versions, saving, version_folder
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
     """The latest snapshot in a folder, overlaid with the changes that were saved after it.
 
@@ -25,6 +25,7 @@ class KeyedTable:
     ``max_changes`` of them, the next folds everything into a new snapshot to keep reads cheap.
     Of two rows with one key, the greater by the columns of ``precedence`` wins, then the later.
     A write with a numbered ``step``, such as a stream's batch, takes effect once even if repeated.
+    A table has one writer, which lists the versions once and then keeps track of them itself.
     """
 
     folder: Folder
@@ -32,6 +33,7 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[str] = ()
     max_changes: int = 16
+    _written: tuple[DataFrame, list[DataFrame]] | None = field(default=None, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current rows. They stay the same for this DataFrame whatever is stored later."""
@@ -55,11 +57,15 @@ class KeyedTable:
             # A stream commits its own state only if the repeated batch is computed in full.
             rows.write.format("noop").mode("append").save()
             return
+        snapshot, earlier = self._parts()
         with saving(self.folder, step) as version:
-            version.write(kind, rows.select(self.schema.names))
+            stored = version.write(kind, rows.select(self.schema.names))
+        self._written = (stored, []) if kind == "snapshot" else (snapshot, [stored, *earlier])
 
     def _parts(self) -> tuple[DataFrame, list[DataFrame]]:
         """The latest snapshot, and the changes since then with the newest first."""
+        if self._written:
+            return self._written
         changes = []
         for version in committed_versions(self.folder):
             if version.has("snapshot"):

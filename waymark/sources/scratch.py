@@ -24,6 +24,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+def _create_until_exit(folder: Folder) -> None:
+    file_system, path = folder.hadoop()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names. MLlib is pointed to it for its checkpoints too."""
     context = spark.sparkContext
@@ -32,6 +38,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="waymark-")
+        _create_until_exit(Folder(spark, root))
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -42,9 +49,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
     scope = _scope.get()
     folder = Folder(spark, scope or checkpoint_root(spark)) / f"waymark-{uuid.uuid4().hex}"
     if scope is None:
-        file_system, path = folder.hadoop()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        _create_until_exit(folder)
     return folder
 
 
