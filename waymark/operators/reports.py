@@ -6,13 +6,17 @@ the columns which the report groups by.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.numbers import rank_key
 from waymark.functions.seasons import MONTH_NAMES, SEASONS, month_name, season
+from waymark.operators.joins import union_all
 from waymark.operators.ranking import first_per_key, ranked, top, top_per_group
-from waymark.operators.tallies import mean_rating, tally
+from waymark.operators.tallies import label_counts, mean_rating, tally
+from waymark.sources.scratch import materialize_all
 
 # The categories that a planned trip chooses from, with the summary column for the commonest label.
 HEADLINE_CATEGORIES = {
@@ -152,30 +156,69 @@ def top_attractions(visits: DataFrame, min_visits: int = MIN_VISITS, k: int = 15
     return top(much_visited_attractions(visits, min_visits), _best_rated("attraction_name"), k)
 
 
-def headline_figures(visits: DataFrame) -> DataFrame:
-    """From single visits: their number, their distinct users and attractions, the mean rating."""
-    return visits.agg(
-        F.count("*").alias("visit_count"),
-        F.count_distinct("user_id").alias("user_count"),
-        F.count_distinct("attraction_id").alias("attraction_count"),
-        F.avg("rating").alias("avg_rating"),
+class Digest(NamedTuple):
+    """Three tallies of the valid visits, from which all reports but the correlations follow.
+
+    ``calendar`` is by mode, month and rating. ``homes`` is by country and continent, with the
+    number of users as ``id_count``, and ``places`` is by name and type, with that of attractions.
+    """
+
+    calendar: DataFrame
+    homes: DataFrame
+    places: DataFrame
+
+    @classmethod
+    def of(cls, visits: DataFrame, users: DataFrame, attractions: DataFrame) -> Digest:
+        """Store the digest of visits, given also with their users' and attractions' names."""
+
+        def per_label(rows: DataFrame, key: str, *labels: str) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in ("visit_count", "rating_sum"))
+            ids = F.count(key).alias("id_count")
+            return tally(rows, key, *labels).groupBy(*labels).agg(*sums, ids)
+
+        parts = materialize_all(
+            tally(visits, "visit_mode_name", "visit_month", "rating"),
+            per_label(users, "user_id", "user_country", "user_continent"),
+            per_label(attractions, "attraction_id", "attraction_name", "attraction_type"),
+        )
+        return cls(*parts)
+
+    def label_counts(self) -> DataFrame:
+        """The visits per label of the headline categories."""
+        return union_all(
+            label_counts(part, column)
+            for part, column in zip(self, ("visit_mode_name", "user_continent", "attraction_type"))
+        )
+
+
+def headline_figures(digest: Digest) -> DataFrame:
+    """The number of visits, of their distinct users and attractions, and the mean rating."""
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    return digest.homes.agg(
+        total("visit_count").alias("visit_count"),
+        total("id_count").alias("user_count"),
+        digest.places.agg(total("id_count")).scalar().alias("attraction_count"),
+        F.try_divide(total("rating_sum"), total("visit_count")).alias("avg_rating"),
     )
 
 
-def modal_categories(label_counts: DataFrame) -> DataFrame:
+def modal_categories(labels: DataFrame) -> DataFrame:
     """The commonest mode, attraction type and continent, each with its number of visits."""
-    headline = label_counts.where(F.col("column_name").isin(*HEADLINE_CATEGORIES))
+    headline = labels.where(F.col("column_name").isin(*HEADLINE_CATEGORIES))
     return first_per_key(headline, ["column_name"], _most_visits("label"))
 
 
-def kpi_summary(visits: DataFrame, modal: DataFrame) -> DataFrame:
+def kpi_summary(digest: Digest) -> DataFrame:
     """One row with the ``headline_figures`` and the labels of ``modal_categories``."""
     labels = [
         F.max(F.when(F.col("column_name") == column, F.col("label"))).alias(name)
         for column, name in HEADLINE_CATEGORIES.items()
     ]
-    figures = headline_figures(visits)
-    commonest = modal.agg(F.struct(*labels)).scalar()
+    figures = headline_figures(digest)
+    commonest = modal_categories(digest.label_counts()).agg(F.struct(*labels)).scalar()
     return figures.withColumn("commonest", commonest).select(*figures.columns, "commonest.*")
 
 

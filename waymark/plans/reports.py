@@ -71,7 +71,8 @@ def modal_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, distinct users and attractions, the mean rating and the commonest categories."""
-    return reports.kpi_summary(inputs.valid(spark, data_dir), modal_categories(spark, data_dir))
+    parts = (inputs.valid, inputs.per_user, inputs.per_attraction)
+    return reports.kpi_summary(reports.Digest.of(*(part(spark, data_dir) for part in parts)))
 
 
 def approx_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
