@@ -26,6 +26,9 @@ from waymark.sources.versions import loading, saving
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
 
+# Rows that don't fill this many tasks are still shared among them.
+MIN_TASKS = 8
+
 # Bounds on the node statistics that a forest gathers per pass. More memory means fewer passes.
 FOREST_MEMORY_MB = (16, 512)
 
@@ -84,14 +87,13 @@ class TrainingSet:
     def for_trees(self, concurrent_fits: int = 1) -> DataFrame:
         """The same in even partitions, checkpointed for the many passes that trees make.
 
-        Rows are sorted within their partitions, so that a seed always draws the same bootstrap
-        samples. The leading features come first: successive rows then fall into the same nodes,
-        whose statistics stay in the processor's cache.
+        MLlib draws its bootstrap samples per partition, so the partitions' number follows from the
+        rows alone, and each is sorted. The leading features come first: successive rows then fall
+        into the same nodes, whose statistics stay in the processor's cache.
         """
-        spark = self.rows.sparkSession
-        cores = min(self.size / MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-        tasks = math.ceil(max(cores / concurrent_fits, self.size / MAX_ROWS_PER_TASK))
-        checkpoint_root(spark)
+        shared = min(self.size / MIN_ROWS_PER_TASK, MIN_TASKS)
+        tasks = math.ceil(max(shared / concurrent_fits, self.size / MAX_ROWS_PER_TASK))
+        checkpoint_root(self.rows.sparkSession)
         return (
             self.rows.select(*self.features, "label")
             .repartition(tasks)
