@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from waymark.operators.sizing import fits_broadcast
 from waymark.session import task_count
+from waymark.sources.scratch import materialize
 
 # At most this many keys of a column are salted. Lighter skew is left to adaptive execution.
 MAX_HOT_KEYS = 1000
@@ -36,6 +37,12 @@ def lookup(rows: DataFrame, how: str = "left", **tables: DataFrame) -> DataFrame
     return rows
 
 
+def lookup_once(rows: DataFrame, how: str = "left", **tables: DataFrame) -> DataFrame:
+    """``lookup`` for rows that are costly to compute: they are stored if it reads them twice."""
+    is_read_once = all(map(fits_broadcast, tables.values()))
+    return lookup(rows if is_read_once else materialize(rows), how, **tables)
+
+
 def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     """Per column, a short list that includes every value with a good part of a task's rows."""
     support = 1 / min(4 * task_count(rows.sparkSession), MAX_HOT_KEYS)
