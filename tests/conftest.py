@@ -9,6 +9,12 @@ from waymark.session import SETTINGS
 from waymark.sources.folders import Folder
 
 
+def generated(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -28,13 +34,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the generated data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """A generated data set with enough attractions for approximations to show."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return generated("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """A generated data set with enough attractions for pruning to show."""
+    return generated("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +79,11 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keeps Spark from merging or splitting partitions, so that their sizes show any skew."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -1,10 +1,13 @@
 """The properties that large and skewed data depends on."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from waymark import session
+from waymark.jobs import exploration
+from waymark.operators.correlation import correlation_matrix
 from waymark.operators.joins import MAX_HOT_KEYS, hot_keys, lookup
 from waymark.operators.ranking import top_per_group, with_position
 from waymark.operators.splits import holdout_split, stratified_split
@@ -18,6 +21,12 @@ from waymark.plans import (
     recommendations_sql,
     reports,
 )
+from waymark.recommend import collaborative
+from waymark.recommend.hybrid import fit_recommender
+from waymark.recommend.lists import describe_recommendations
+from waymark.recommend.serving import answer_requests
+from waymark.sources.master import load_master
+from waymark.sources.scratch import materialize
 
 
 def plan_of(frame, capsys):
@@ -143,3 +152,84 @@ def test_estimated_headline_figures_are_close(spark, folder, request):
         assert mean == (pytest.approx(sum(v.rating for v in group) / count) if group else None)
         for estimate, column in ((users, "user_id"), (attractions, "attraction_id")):
             assert estimate == pytest.approx(len({v[column] for v in group} - {None}), 0.05, 2)
+
+
+def test_correlations_keep_their_precision_on_large_values(spark):
+    """Two attractions with a million visits each and one more, a column near 1e9, and gaps."""
+    n = F.col("id")
+    rows = spark.range(2_000_001).select(
+        (1_000_001 - n % 2).alias("count"),
+        (2 + n % 2 + n % 3).alias("rating"),
+        F.when(n % 7 > 0, 1e9 + n % 3 / 8 + n % 5).alias("far"),
+        F.lit(0.1).alias("constant"),
+    )
+    values = rows.toArrow().to_pandas()
+    for a, b, found in correlation_matrix(rows, rows.columns).collect():
+        both = values[[a, b]].dropna().to_numpy().T
+        assert found == (
+            None if a == "constant" else pytest.approx(np.corrcoef(both)[0, 1], abs=1e-6)
+        )
+
+
+@pytest.mark.parametrize("job", [exploration.exploration_report, exploration.dashboard_snapshot])
+def test_overviews_read_the_master_at_most_four_times(spark, worked_dir, monkeypatch, job):
+    workspace = inputs.workspace_with_master(spark, worked_dir, None)
+    master, seen = load_master(workspace), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    watched = master._replace(rows=master.rows.mapInArrow(counting, master.rows.schema))
+    monkeypatch.setattr(exploration, "load_master", lambda _: watched)
+    job(workspace).collect()
+    assert 0 < seen.value <= 4 * master.rows.count()
+
+
+@pytest.fixture(scope="module")
+def model(spark, odd_dir):
+    return fit_recommender(inputs.valid(spark, odd_dir), inputs.per_attraction(spark, odd_dir))
+
+
+def largest_share(frame):
+    """The largest share of the rows that one partition has. All columns are computed."""
+    placed = frame.withColumn("partition", F.spark_partition_id()).toArrow()
+    return np.bincount(placed["partition"]).max() / len(placed)
+
+
+def test_naming_spreads_an_attraction_that_everyone_gets(
+    spark, model, no_broadcast, fixed_partitions
+):
+    attraction = F.when(F.col("id") % 10 > 0, 3).otherwise(F.col("id") % 7).alias("attraction_id")
+    lists = spark.range(8000, numPartitions=8).select(F.col("id").alias("user_id"), attraction)
+    named = describe_recommendations(lists, model.content.profiles)
+    assert_same_rows(
+        named, lists.join(model.content.profiles, "attraction_id").select(named.columns)
+    )
+    assert largest_share(named) < 0.5
+
+
+def test_requests_of_nobody_are_spread_and_answered_alike(
+    spark, model, no_broadcast, fixed_partitions
+):
+    requests = spark.range(4000).select(
+        F.col("id").alias("request_id"),
+        F.when(F.col("id") % 10 == 0, F.col("id") % 90).alias("user_id"),
+        F.lit("hybrid").alias("recommender"),
+        F.lit(5).alias("top_n"),
+    )
+    answers = answer_requests(model, requests)
+    assert largest_share(answers) < 0.5
+    anonymous = answers.where("user_id is null").groupBy(
+        "ranking", "attraction_id", "score"
+    ).count()
+    assert rows_of(anonymous, "ranking", "count") == [(n, 3600) for n in range(1, 6)]
+
+
+def test_panels_of_many_prolific_neighbours_change_no_list(model, request):
+    users = materialize(model.collaborative.lengths.select("user_id"))
+    listed = collaborative.recommend_collaborative(model.collaborative, users, n=2).toArrow()
+    request.getfixturevalue("no_broadcast")
+    consulted = collaborative.recommend_collaborative(model.collaborative, users, n=2, long_list=5)
+    assert_same_rows(consulted, listed)

@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.operators.joins import lookup, union_all
-from waymark.operators.ranking import first_per_key, top_per_group, with_position
+from waymark.operators.joins import lookup, lookup_once, union_all
+from waymark.operators.ranking import top_per_group, with_position
 from waymark.operators.sizing import reusable
 from waymark.operators.tallies import attraction_stats
 from waymark.recommend.interactions import (
@@ -145,25 +145,40 @@ def _scores_with_prolific(
     prolific: DataFrame,
     long_list: int,
 ) -> DataFrame:
-    """The same scores, without repeating a very long list of ratings for everyone it advises.
+    """The same scores, without repeating very long lists of ratings for everyone they advise.
 
-    What only a user's most prolific neighbour has rated ranks in that neighbour's own order, so
-    only the first few of those can make the list. They become candidates, and the neighbour's
-    rating of every candidate is looked up afterwards.
+    A user's prolific neighbours are their *panel*, and each distinct panel's ratings are gathered
+    once. Attractions that a panel rates alike tie unless someone else advises them, so only the
+    first few of each kind can make a list. They become candidates, and the panel's ratings of every
+    candidate are looked up afterwards.
     """
-    eligible = advisers.where(F.col("enough") <= long_list).join(prolific, "neighbour_id")
-    longest_first = [F.desc("length"), "neighbour_id"]
-    consulted = materialize(first_per_key(eligible, ["user_id"], longest_first))
-    opinions = lookup(_opinions(model), "left_semi", neighbour_id=prolific)
-    favourites = top_per_group(
-        opinions, ["neighbour_id"], [F.desc("avg_rating"), "attraction_id"], long_list
+    eligible = advisers.where(F.col("enough") <= long_list)
+    members = F.sort_array(F.collect_list(F.struct("neighbour_id", "weight"))).alias("members")
+    consulting = materialize(
+        lookup(eligible, "left_semi", neighbour_id=prolific)
+        .groupBy("user_id", "enough")
+        .agg(members)
+        .withColumn("panel", F.col("members.neighbour_id").cast("string"))
     )
-    suggestions = lookup(consulted.drop("ranking"), "inner", neighbour_id=reusable(favourites))
-    others = advisers.join(consulted, ["user_id", "neighbour_id"], "left_anti")
-    opinion = F.coalesce(F.col("weight") * F.col("avg_rating"), F.lit(0.0))
-    return (
-        _scores(model, known, others, suggestions.where(F.col("ranking") <= F.col("enough")))
-        .join(consulted, "user_id", "left")
-        .join(opinions, ["neighbour_id", "attraction_id"], "left")
-        .select(*PAIR, (F.col("score") + opinion).alias("score"))
+    seats = consulting.select("*", F.inline("members"))
+    panels = seats.groupBy("panel", "neighbour_id").agg(F.max("enough").alias("most"))
+    given = F.sort_array(F.collect_list(F.struct("neighbour_id", "avg_rating"))).alias("given")
+    verdicts = materialize(
+        lookup(_opinions(model), "inner", neighbour_id=materialize(panels))
+        .groupBy("panel", "most", "attraction_id")
+        .agg(given)
+    )
+    favourites = top_per_group(verdicts, ["panel", "given"], ["attraction_id"], long_list)
+    favourites = materialize(favourites.where(F.col("ranking") <= F.col("most")))
+    suggestions = lookup(consulting, "inner", panel=favourites)
+    others = advisers.join(seats, ["user_id", "neighbour_id"], "left_anti")
+    scores = _scores(model, known, others, suggestions.where(F.col("ranking") <= F.col("enough")))
+
+    case = F.concat("panel", "attraction_id").alias("case")
+    cases = scores.join(consulting, "user_id", "left").select(*PAIR, "score", "members", case)
+    weights = F.map_from_entries("members")
+    opinion = F.aggregate(
+        "given", F.lit(0.0), lambda total, one: total + weights[one.neighbour_id] * one.avg_rating
     )
+    judged = lookup_once(cases, case=verdicts.select(case, "given"))
+    return judged.select(*PAIR, (F.col("score") + F.coalesce(opinion, F.lit(0.0))).alias("score"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.numbers import rank_key
+from waymark.operators.joins import lookup_once
 from waymark.operators.ranking import top, top_per_group
 from waymark.recommend.interactions import PAIR
 
@@ -41,10 +42,6 @@ def cold_start_recommend(pool: DataFrame, users: DataFrame, n: int = LIST_LENGTH
 
 
 def describe_recommendations(lists: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each attraction's name, type and mean rating.
-
-    The attractions of the cold-start list are hot keys. Adaptive execution splits them if the
-    profiles are too large to broadcast; finding them beforehand would compute the lists twice.
-    """
+    """Add each attraction's name, type and mean rating. Those of cold-start lists are hot keys."""
     details = ["attraction_name", "attraction_type", "attraction_avg_rating"]
-    return lists.join(profiles, "attraction_id").select(*lists.columns, *details)
+    return lookup_once(lists, "inner", attraction_id=profiles).select(*lists.columns, *details)
