@@ -17,6 +17,14 @@ from waymark.recommend.vector_search import top_dot_products
 from waymark.session import in_parallel
 from waymark.sources.scratch import materialize_all
 
+# Factors have many dimensions and very different lengths, so their search needs small cells and a
+# good first bar.
+CELL_SIZE = 64
+PILOTS = 512
+
+RATINGS_PER_BLOCK = 2_000_000
+MIN_BLOCKS = 8
+
 
 def fit_factors(
     ratings: DataFrame,
@@ -28,8 +36,10 @@ def fit_factors(
     """Learn vectors for the users and for the attractions of a stored rating matrix.
 
     Ratings are implicit feedback (Hu, Koren and Volinsky, 2008): the model learns where people go,
-    and trusts a visit the more the better it was rated. Each table has an ``id``, a ``vector`` and
-    the ``count`` of ratings. MLlib takes 32-bit ids, so both sides are numbered first.
+    and trusts a visit the more the better it was rated. No factor is negative, which makes most of
+    them zero and lets the search rule out most of the catalogue. Each table has an ``id``, a
+    ``vector`` and the ``count`` of ratings. MLlib takes 32-bit ids, so both sides are numbered
+    first.
     """
     spark = ratings.sparkSession
 
@@ -47,11 +57,13 @@ def fit_factors(
         maxIter=iterations,
         regParam=regularization,
         implicitPrefs=True,
+        nonnegative=True,
         alpha=confidence,
         ratingCol="avg_rating",
         seed=SEED,
     )
-    model = estimator.setNumBlocks(spark.sparkContext.defaultParallelism).fit(numbered)
+    blocks = max(ratings.count() // RATINGS_PER_BLOCK, MIN_BLOCKS)
+    model = estimator.setNumBlocks(blocks).fit(numbered)
 
     def vectors(ids: DataFrame, factors: DataFrame) -> DataFrame:
         found = ids.join(factors.withColumnRenamed("id", "position"), "position")
@@ -66,5 +78,6 @@ def recommend_latent_factors(ratings: DataFrame, n: int = LIST_LENGTH) -> DataFr
     if ratings.isEmpty():
         return rank_top_n(ratings.withColumnRenamed("avg_rating", "score"), n)
     users, items = fit_factors(ratings)
-    hits = top_dot_products(users.withColumn("wanted", F.col("count") + n), items)
+    queries = users.withColumn("wanted", F.col("count") + n)
+    hits = top_dot_products(queries, items, cell_size=CELL_SIZE, pilots=PILOTS)
     return rank_top_n(exclude_visited(hits.toDF("user_id", "attraction_id", "score"), ratings), n)
