@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from waymark.operators.joins import lookup
@@ -51,29 +51,39 @@ def active_core(visits: DataFrame, support: Support = MIN_SUPPORT) -> DataFrame:
     """The largest set of visits within which every user and attraction has enough of them.
 
     Dropping users can leave attractions short, and those further users, until nobody else drops
-    out. A step shuffles only the visits of what was dropped, and stores only the dropped ids.
+    out. Each side carries its remaining counts, and a step joins only the ids that just dropped
+    out. The pairs are rewritten without the dropped whenever a quarter of their visits has gone.
     """
+    minimum = dict(zip(PAIR, support))
+
+    def is_short(key: str) -> Column:
+        return F.col("visit_count") < minimum[key]
+
+    def store_counts(key: str, counts: DataFrame) -> tuple[DataFrame, int]:
+        """Also tells how many visits those who fall short take with them."""
+        seen = Observation()
+        leaving = F.sum(F.when(is_short(key), F.col("visit_count"))).alias("leaving")
+        stored = materialize(counts.select(key, "visit_count").observe(seen, leaving))
+        return stored, seen.get["leaving"] or 0
+
     pairs = materialize(pair_tallies(active_interactions(visits, support)))
-    totals = dict(zip(PAIR, materialize_all(*(tally(pairs, key) for key in PAIR))))
-
-    def left_short(key: str, minimum: int, **dropped: DataFrame) -> DataFrame:
-        gone = lookup(pairs, "left_semi", **dropped)
-        losses = reusable(gone.groupBy(key).agg(F.sum("visit_count").alias("lost")))
-        remaining = F.col("visit_count") - F.coalesce("lost", F.lit(0))
-        short = totals[key].join(losses, key, "left").where(remaining < minimum)
-        return materialize(short.select(key))
-
-    users = materialize(totals["user_id"].where(F.col("visit_count") < support.user))
-    previous, count = None, users.count()
-    while count != previous:
-        attractions = left_short("attraction_id", support.attraction, user_id=users)
-        users = left_short("user_id", support.user, attraction_id=attractions)
-        previous, count = count, users.count()
-    return _among(
-        visits,
-        totals["user_id"].join(users, "user_id", "left_anti"),
-        totals["attraction_id"].join(attractions, "attraction_id", "left_anti"),
-    )
+    counts, leaving = {}, {}
+    for key in PAIR:
+        counts[key], leaving[key] = store_counts(key, tally(pairs, key))
+    size, gone = tally(pairs).first().visit_count, 0
+    while any(leaving.values()):
+        key, other = sorted(PAIR, key=leaving.get, reverse=True)
+        dropped = materialize(counts[key].where(is_short(key)))
+        losses = lookup(pairs, "left_semi", **{key: dropped}).groupBy(other)
+        reduced = counts[other].join(losses.agg(F.sum("visit_count").alias("lost")), other, "left")
+        remaining = {"visit_count": F.col("visit_count") - F.coalesce("lost", F.lit(0))}
+        gone += leaving[key]
+        counts[key], leaving[key] = counts[key].where(~is_short(key)), 0
+        counts[other], leaving[other] = store_counts(other, reduced.withColumns(remaining))
+        if 4 * gone >= size and leaving[other]:
+            pairs = materialize(_among(pairs, *(counts[side] for side in PAIR)))
+            size, gone = size - gone, 0
+    return _among(visits, *(counts[key] for key in PAIR))
 
 
 def user_item_ratings(active: DataFrame) -> DataFrame:
