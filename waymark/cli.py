@@ -17,14 +17,19 @@ from waymark.jobs import (
     recommender,
     scoring,
     training,
+    unpacking,
+    validation,
 )
+from waymark.models.backtest import backtest_rating_model
 from waymark.session import build_session
 from waymark.sources.folders import Folder
-from waymark.sources.inbox import read_inbox, scan_dataset_files, stream_inbox
+from waymark.sources.inbox import read_inbox, scan_dataset_files
+from waymark.sources.master import load_master
 from waymark.sources.tables import Tables, read_table, read_tables, stream_table
 from waymark.sources.versions import ArtifactError
 from waymark.sources.workbooks import parse_workbooks, validate_workbooks
 from waymark.streaming import inbox, requests, visits
+from waymark.streaming.sinks import Stream
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,13 @@ class Call:
             raise SystemExit("This job needs --input.")
         return self.input_dir
 
+    @property
+    def tree(self) -> Folder:
+        """The tree of unpacked deliveries: ``--inbox``, or else one in the output folder."""
+        if self.inbox_dir is None:
+            return self.workspace / "unpacked"
+        return Folder(self.workspace.spark, self.inbox_dir)
+
     def table(self, name: str) -> DataFrame:
         """One raw table."""
         return read_table(self.workspace.spark, self.data_dir, name)
@@ -65,11 +77,12 @@ class Call:
             return self.table("workbook_files")
         return read_inbox(self.workspace.spark, self.inbox_dir)
 
-    def streamed_inbox(self) -> DataFrame:
-        """The same as a stream."""
+    def ingest(self) -> Stream:
+        """Start taking in the visits that are delivered there."""
         if self.inbox_dir is None:
-            return self.stream("workbook_files")
-        return stream_inbox(self.workspace.spark, self.inbox_dir)
+            files = self.stream("workbook_files")
+            return inbox.stream_workbook_ingest(files, self.workspace, self.interval)
+        return inbox.watch_inbox(self.inbox_dir, self.workspace, self.interval)
 
     def upsert(self, name: str) -> DataFrame:
         """Merge the deliveries for one raw table into its stored copy."""
@@ -83,6 +96,10 @@ JOBS: dict[str, Callable[[Call], DataFrame]] = {
     "dashboard": lambda c: exploration.dashboard_snapshot(c.workspace),
     "train-ratings": lambda c: training.train_rating_models(c.workspace),
     "train-modes": lambda c: training.train_visit_mode_models(c.workspace),
+    "backtest-ratings": lambda c: backtest_rating_model(load_master(c.workspace).rows),
+    "validate-requests": lambda c: validation.validate_requests(
+        c.table("trip_requests"), c.table("recommendation_requests"), c.workspace
+    ),
     "predict-ratings": lambda c: scoring.score_ratings(c.table("trip_requests"), c.workspace),
     "predict-modes": lambda c: scoring.score_visit_modes(c.table("trip_requests"), c.workspace),
     "build-recommender": lambda c: recommender.build_recommender(c.workspace),
@@ -90,6 +107,10 @@ JOBS: dict[str, Callable[[Call], DataFrame]] = {
         c.table("recommendation_requests"), c.workspace
     ),
     "validate-inbox": lambda c: validate_workbooks(parse_workbooks(scan_dataset_files(c.inbox()))),
+    "unpack-inbox": lambda c: unpacking.unpack_inbox(
+        c.table("workbook_files"), c.tree, c.workspace
+    ),
+    "find-datasets": lambda c: unpacking.dataset_folders(c.tree, c.workspace),
     "prepare-from-inbox": lambda c: (
         deliveries.prepare_master_from_workbooks(c.inbox(), c.workspace).rows
     ),
@@ -106,9 +127,7 @@ JOBS: dict[str, Callable[[Call], DataFrame]] = {
     "stream-dashboard": lambda c: visits.stream_dashboard(
         c.streamed_tables(), c.workspace, c.interval
     ).drain(),
-    "stream-inbox": lambda c: inbox.stream_workbook_ingest(
-        c.streamed_inbox(), c.workspace, c.interval
-    ).drain(),
+    "stream-inbox": lambda c: c.ingest().drain(),
     "stream-ratings": lambda c: requests.stream_predict_ratings(
         c.stream("trip_requests"), c.workspace, c.interval
     ).drain(),

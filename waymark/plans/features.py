@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waymark.jobs import validation
 from waymark.operators import baselines, features, metrics, splits
 from waymark.operators.encoding import fit_vocabularies
 from waymark.operators.master import category_counts
@@ -81,3 +82,13 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per mode and overall, when each user's usual mode is predicted."""
     return metrics.classification_report(_baseline_modes(spark, data_dir))
+
+
+def validate_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check all requests against the choices and limits of their forms, and quarantine failures."""
+    trips = read_table(spark, data_dir, "trip_requests")
+    recommendations = read_table(spark, data_dir, "recommendation_requests")
+    workspace = inputs.workspace_with_master(spark, data_dir, output_dir)
+    return validation.validate_requests(trips, recommendations, workspace)

@@ -156,3 +156,28 @@ SELECT unnest(['macro', 'weighted', 'accuracy']), 'all',
        unnest([avg(f), sum(f * n) / sum(n), sum(hits) / sum(n)]), sum(n)::BIGINT
 FROM classes HAVING count(*) > 0
 """
+
+REQUEST_VERDICTS = f"""
+WITH master AS MATERIALIZED ({MASTER})
+SELECT DISTINCT request_kind, request_id, failed_fields = '' AS is_valid, failed_fields FROM (
+  SELECT 'trip' AS request_kind, request_id, concat_ws(',',
+    if(attraction_avg_rating BETWEEN 1 AND 5, NULL, 'attraction_avg_rating'),
+    if(attraction_type IN (SELECT attraction_type FROM master), NULL, 'attraction_type'),
+    if(attraction_visit_count >= 1, NULL, 'attraction_visit_count'),
+    if(user_avg_rating BETWEEN 1 AND 5, NULL, 'user_avg_rating'),
+    if(user_continent IN (SELECT user_continent FROM master), NULL, 'user_continent'),
+    if(is_home, NULL, 'user_region'),
+    if(user_visit_count >= 1, NULL, 'user_visit_count'),
+    if(visit_mode_name IN (SELECT visit_mode_name FROM master), NULL, 'visit_mode_name'),
+    if(visit_month BETWEEN 1 AND 12, NULL, 'visit_month'),
+    if(visit_year BETWEEN 2015 AND 2025, NULL, 'visit_year')) AS failed_fields
+  FROM trip_requests
+  LEFT JOIN (SELECT DISTINCT user_continent, user_region, true AS is_home FROM master)
+    USING (user_continent, user_region)
+  UNION ALL
+  SELECT 'recommendation', request_id, concat_ws(',',
+    if(recommender IN ('hybrid', 'collaborative', 'content'), NULL, 'recommender'),
+    if(top_n BETWEEN 5 AND 20, NULL, 'top_n'),
+    if(user_id BETWEEN lowest AND highest, NULL, 'user_id'))
+  FROM recommendation_requests, (SELECT min(user_id) lowest, max(user_id) highest FROM master))
+"""

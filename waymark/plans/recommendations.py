@@ -20,6 +20,7 @@ from waymark.recommend import (
     interactions,
     lists,
     neighbours,
+    reasons,
 )
 from waymark.recommend.expected_rating import with_predicted_rating
 from waymark.session import in_parallel
@@ -129,6 +130,13 @@ def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.describe_recommendations(blended, model.content.profiles)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hybrid recommendation with its supporters, and the own visit that speaks most for it."""
+    askers = inputs.askers(spark, data_dir)
+    model = _recommender(spark, data_dir, askers)
+    return reasons.explain_recommendations(model, hybrid.recommend_hybrid(model, askers))
+
+
 def recommend_all_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

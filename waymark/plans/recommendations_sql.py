@@ -152,6 +152,30 @@ SELECT {_LIST}, collab_score, content_score, {_DETAILS}
 FROM hybrid JOIN profiles USING (attraction_id)
 """
 
+RECOMMENDATION_REASONS = f"""
+{_steps()},
+supporters AS (
+  SELECT h.user_id, h.ranking, count(*) AS n_supporters, avg(avg_rating) AS supporter_avg_rating
+  FROM hybrid h JOIN neighbours n ON n.user_id = h.user_id
+  JOIN matrix m ON m.user_id = n.neighbour_id AND m.attraction_id = h.attraction_id GROUP BY 1, 2),
+contributions AS (
+  SELECT h.user_id, h.ranking, v.attraction_id AS because_attraction_id,
+         v.attraction_name AS because_attraction_name, sum(similarity * rating / 5) AS because_score
+  FROM hybrid h JOIN history v ON v.user_id = h.user_id AND v.attraction_id <> h.attraction_id
+  JOIN item_cosines c
+    ON c.attraction_id = v.attraction_id AND c.other_attraction_id = h.attraction_id
+  GROUP BY 1, 2, 3, 4),
+strongest AS (
+  SELECT * FROM contributions
+  QUALIFY max(because_score) OVER (PARTITION BY user_id, ranking) > 0
+     AND row_number() OVER (PARTITION BY user_id, ranking
+                            ORDER BY round(because_score, 9) DESC, because_attraction_id) = 1)
+SELECT user_id, ranking, attraction_id, coalesce(n_supporters, 0)::INT AS supporter_count,
+       supporter_avg_rating, because_attraction_id, because_attraction_name, because_score
+FROM hybrid LEFT JOIN supporters USING (user_id, ranking)
+LEFT JOIN strongest USING (user_id, ranking)
+"""
+
 HYBRID_LISTS_OF_ALL_USERS = f"{_steps(_EVERYONE)} SELECT {_LIST} FROM hybrid"
 
 CONTENT_LISTS_OF_ALL_VISITORS = f"""

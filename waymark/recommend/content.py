@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.numbers import rank_key, ratio_or_zero
@@ -58,12 +58,15 @@ def item_profiles(attractions: DataFrame) -> DataFrame:
     )
 
 
-def _unit_vectors(profiles: DataFrame) -> DataFrame:
-    """Profiles as an ``id`` and a ``vector`` whose dot products are cosines. Zero stays zero."""
+def unit_vector() -> Column:
+    """A profile as a vector whose dot products are cosines. Zero stays zero."""
     parts = [F.col(name).cast("double") for name in PROFILE_VECTOR]
     norm = F.sqrt(sum(part * part for part in parts))
-    vector = F.array(*(ratio_or_zero(part, norm) for part in parts))
-    return profiles.select(F.col("attraction_id").alias("id"), vector.alias("vector"))
+    return F.array(*(ratio_or_zero(part, norm) for part in parts))
+
+
+def _unit_vectors(profiles: DataFrame) -> DataFrame:
+    return profiles.select(F.col("attraction_id").alias("id"), unit_vector().alias("vector"))
 
 
 def similar_attractions(profiles: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
