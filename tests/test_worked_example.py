@@ -1,5 +1,6 @@
 """Results that were worked out by hand, as a check on the code and on its SQL alike."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -7,12 +8,15 @@ from pytest import approx
 from tests.compare import rows_of
 from waymark.functions.ratings import clip_rating
 from waymark.operators import metrics
-from waymark.operators.reports import top_attractions
+from waymark.operators.reports import rating_box_stats, top_attractions, user_history
 from waymark.plans import inputs, preparation, recommendations, reports
 from waymark.recommend.collaborative import recommend_collaborative
 from waymark.recommend.content import recommend_content
+from waymark.recommend.evaluation import evaluate_lists
 from waymark.recommend.hybrid import fit_recommender, recommend_hybrid
 from waymark.recommend.interactions import Support
+from waymark.recommend.serving import answer_requests, format_recommendations
+from waymark.sources.schemas import RAW_TABLES
 
 
 def test_each_rejected_visit_has_its_first_reason(spark, worked_dir):
@@ -53,6 +57,42 @@ def test_quartiles_are_interpolated(spark, worked_dir):
     ]
 
 
+def test_whiskers_end_at_the_last_rating_within_reach(spark):
+    ratings = [("a", n) for n in (1, 2, 3, 4, 4, 4, 4, 4, 4, 5, 5, 5, 5)]
+    ratings += [("b", n) for n in (1, 4, 4, 4, 5)]
+    boxes = rating_box_stats(spark.createDataFrame(ratings, "visit_mode_name string, rating int"))
+    assert rows_of(boxes) == [("a", 13, 4, 4, 5, 3, 5, 2), ("b", 5, 4, 4, 4, 4, 4, 2)]
+
+
+def test_correlations(spark, worked_dir):
+    ratings = [5, 3, 5, 4, 4, 5, 2, 4, 3, 5, 1, 4]
+    others = {
+        "is_peak_season": [0, 1, 1, 0, 1, 0, 1, 0, 0, 1, 0, 0],
+        "user_visit_count": [3] * 9 + [1] * 3,
+        "attraction_visit_count": [3, 4, 4, 3, 4, 2, 4, 2, 2, 2, 1, 3],
+    }
+    found = {row[:2]: row[2] for row in rows_of(reports.correlation_matrix(spark, worked_dir))}
+    for name, values in others.items():
+        assert found[name, "rating"] == approx(np.corrcoef(values, ratings)[0, 1])
+
+
+def test_references_that_lead_nowhere(spark, worked_dir):
+    links = {
+        row[0]: row[1:] for row in rows_of(preparation.unmatched_references(spark, worked_dir))
+    }
+    assert links["visits.user_id"] == (0, 0, 17, 1, 1)
+    assert links["visits.visit_mode_id"] == (0, 1, 17, 0, 0)
+    assert links["users.city_id"] == (1, 1, 3, 0, 0)
+
+
+def test_an_attraction_rated_two_ways_has_two_entries_in_a_history(spark, worked_dir):
+    visits = preparation.clean_visits(spark, worked_dir).where("user_id = 1")
+    assert rows_of(user_history(visits.union(visits), n=2)) == [
+        (1, 1, "Bay", "Beach", 5, 3),
+        (1, 2, "Gallery", "Museum", 3, 3),
+    ]
+
+
 def test_namesakes_merge_among_the_best_attractions(spark, worked_dir):
     best = top_attractions(inputs.per_attraction(spark, worked_dir), min_visits=4)
     assert rows_of(best) == [("Gallery", 3.5, 4, 2), ("Garden", 4.25, 4, 1)]
@@ -113,6 +153,32 @@ def test_hybrid_lists(model, askers):
     assert_lists(recommend_hybrid(model, askers, n=3), expected)
 
 
+def test_served_answers(spark, model):
+    orders = [(7, 1, "collaborative", 5), (7, 1, "collaborative", 5), (8, None, "content", 1)]
+    requests = spark.createDataFrame(orders, RAW_TABLES["recommendation_requests"])
+    shown = format_recommendations(answer_requests(model, requests), model.content.profiles)
+    assert rows_of(shown, "request_id", "ranking", "short_name", "score") == [
+        (7, 1, "Garden", 4.7625),
+        (7, 2, "Garden", 0.7126),
+        (8, 1, "Garden", 4.5),
+        (8, 2, "Bay", 4.3333),
+        (8, 3, "Garden", 4),
+        (8, 4, "Gallery", 3.5),
+        (8, 5, "Cove", 1),
+    ]
+
+
+def test_the_evaluation_of_lists(spark):
+    targets = spark.createDataFrame([(1, 10), (1, 20), (2, 30)], "user_id long, attraction_id long")
+    entries = [("content", 1, 10), ("content", 2, 10), ("hybrid", 1, 20), ("hybrid", 2, 30)]
+    lists = spark.createDataFrame(entries, "recommender string, user_id long, attraction_id long")
+    assert rows_of(evaluate_lists(lists.withColumn("ranking", F.lit(1)), targets)) == [
+        ("collaborative", 2, 0, 0, 0, 0),
+        ("content", 2, 0.5, 0.05, 0.25, 1),
+        ("hybrid", 2, 1, 0.1, 0.75, 2),
+    ]
+
+
 def test_regression_metrics_of_clipped_predictions(spark):
     raw = [("a", 1, 0.5), ("a", 2, 2.5), ("a", 4, 3.0), ("a", 5, 5.5), ("flat", 4, 3.0)]
     predictions = spark.createDataFrame(raw, "model_name string, rating int, raw double")
