@@ -1,9 +1,10 @@
 """An exact Jaccard join of documents by their word shingles, with adaptive prefixes.
 
 A document's set holds its distinct runs of words, with A-Z lower-cased; a text with fewer words than
-a shingle is one shingle. Documents with equal sets are joined as one. Two sets become candidates if
-their prefixes, which ``shingles`` describes, share as many shingles as the less demanding one asks
-for. Every candidate is verified on the whole sets.
+a shingle is one shingle. Documents with equal sets are joined as one. An inverted index finds the sets
+whose first shared shingle comes early enough in both. Their lengthened prefixes, which ``shingles``
+describes, must then share as many as the less demanding one asks for, and only such pairs are
+verified on the whole sets.
 
 Grouping needs no link between documents that are connected already. So each set is first compared
 only with the *hubs* of its prefix: per shingle, the most typical set that has it. That connects a
@@ -63,23 +64,22 @@ def _entries(sets: DataFrame, group: Column) -> DataFrame:
     ``rest`` counts the set's shingles from this one on.
     """
     shared = F.size("shingles")
+    prefix = F.slice("shingles", 1, F.size("frequencies")).alias("shingles")
     facts = sets.select(
         (-shared / F.col("size")).alias("oddness"),
         "doc_id",
         group.alias("group"),
         "size",
-        "matches",
         shared.alias("shared"),
-        F.posexplode(
-            F.arrays_zip(F.slice("shingles", 1, F.size("frequencies")).alias("shingles"), "frequencies")
-        ),
+        F.posexplode(F.arrays_zip(prefix, "frequencies")),
     )
     lists = F.ceil(F.col("col.frequencies") / LIST_LENGTH)
+    rest = (F.col("shared") - F.col("pos")).cast("long").alias("rest")
     return facts.select(
         F.col("col.shingles").alias("shingle"),
         lists.alias("lists"),
         F.pmod(F.xxhash64("doc_id"), lists).alias("list"),
-        F.struct(*facts.columns[:-2], (F.col("shared") - F.col("pos")).alias("rest")).alias("entry"),
+        F.struct("oddness", "doc_id", "group", "size", rest).alias("entry"),
     )
 
 
@@ -87,23 +87,19 @@ def _to_all_lists(rows: DataFrame) -> DataFrame:
     return rows.withColumn("list", F.explode(F.sequence(F.lit(0), F.col("lists") - 1))).drop("lists")
 
 
-def _can_reach(entry: Column, matches: Column, other_size: Column, percent: int) -> Column:
-    """Whether enough could be shared with a set of that size, if this is one of the first matches."""
-    overlap = F.least(entry["shared"], entry["rest"] + matches - 1)
-    return overlap.cast("long") * (100 + percent) >= (entry["size"] + other_size) * percent
+def _can_reach(entry: Column, other_size: Column, percent: int) -> Column:
+    """Whether enough could be shared with a set of that size, if this shingle is the first."""
+    return entry["rest"] * (100 + percent) >= (entry["size"] + other_size) * percent
 
 
 def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose ``entry`` and ``other`` meet often enough, early enough in both sets."""
+    """The pairs whose ``entry`` and ``other`` meet early enough in both sets."""
     entry, other = F.col("entry"), F.col("other")
-    matches = F.least(entry["matches"], other["matches"])
     return (
-        meetings.where(_can_reach(entry, matches, other["size"], percent))
-        .where(_can_reach(other, matches, entry["size"], percent))
-        .groupBy(entry["doc_id"].alias("doc_id"), other["doc_id"].alias("other_id"))
-        .agg((F.count("*") >= F.min(matches)).alias("is_candidate"))
-        .where("is_candidate")
-        .select(PAIR)
+        meetings.where(_can_reach(entry, other["size"], percent))
+        .where(_can_reach(other, entry["size"], percent))
+        .select(entry["doc_id"].alias("doc_id"), other["doc_id"].alias("other_id"))
+        .distinct()
     )
 
 
@@ -131,7 +127,7 @@ def _meet_across(entries: DataFrame, percent: int) -> DataFrame:
     )
     live = store(
         entries.join(_to_all_lists(mixed), ["shingle", "list"])
-        .where(_can_reach(entry, entry["matches"], F.col("least_size"), percent))
+        .where(_can_reach(entry, F.col("least_size"), percent))
         .select(*entries.columns, (group == F.col("home")).alias("is_home"))
     )
     probes = live.where("not is_home").select("shingle", "lists", entry.alias("other"))
@@ -140,12 +136,22 @@ def _meet_across(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The candidates whose lengthened prefixes match often enough, and whose sets are similar."""
+
+    def prefix(side: str) -> Column:
+        return F.slice(f"{side}.shingles", 1, F.col(f"{side}.length"))
+
     pairs = store(candidates)
     hot = heavy_keys(pairs, *PAIR)
+    length = (F.size("frequencies") + F.col("matches") - 1).alias("length")
     for key, side in zip(PAIR, ("left", "right")):
-        whole = sets.select(F.col("doc_id").alias(key), F.struct("size", "shingles").alias(side))
-        pairs = salted_join(pairs, whole, key, hot, "inner")
-    shared = F.size(F.array_intersect("left.shingles", "right.shingles")).cast("long")
+        whole = F.struct("size", "shingles", "matches", length).alias(side)
+        pairs = salted_join(pairs, sets.select(F.col("doc_id").alias(key), whole), key, hot, "inner")
+    matches = F.size(F.array_intersect(prefix("left"), prefix("right")))
+    shared = F.when(
+        matches >= F.least("left.matches", "right.matches"),
+        F.size(F.array_intersect("left.shingles", "right.shingles")).cast("long"),
+    )
     union = F.col("left.size") + F.col("right.size") - F.col("shared")
     return store(
         # As a generated column, the intersection is computed once and not again in the filter.

@@ -2,8 +2,8 @@
 
 If two sets must share ``a`` shingles to be similar, their first ``m`` shared ones lie among the first
 ``size - a + m`` of either. So a prefix that is longer by ``m - 1`` may demand ``m`` matches, which
-costs more probing and leaves fewer candidates. Every set picks its ``m`` from the frequencies of its
-own shingles (Wang, Li and Feng, 2012).
+costs more to compare and leaves fewer candidates to verify. Every set picks its ``m`` from the
+frequencies of its own shingles (Wang, Li and Feng, 2012).
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ from waymark.llm.census import SHARD_BYTES, Grams, Totals, map_with_totals
 
 MAX_MATCHES = 16
 
-# Probing one entry of the index costs about as much as comparing this many shingles.
-PROBE_COST = 16
-
 PROFILES = "doc_id long, size long, matches int, shingles array<long>, frequencies array<int>"
 
 
@@ -46,14 +43,15 @@ def choose_matches(
     """For each set, the number of matches up to ``most`` with the least estimated cost.
 
     ``others`` has, for the shingles of all sets end to end, how many other documents hold them. A
-    set's run begins at ``starts``, and its prefix for one match has ``shortest`` of them. Probing
-    costs the entries under the prefix. At most one in ``m`` of those makes a candidate, which costs
-    a comparison of the whole set.
+    set's run begins at ``starts``, and its prefix for one match has ``shortest`` of them. Each
+    holder of those is a candidate, and costs a comparison of prefixes. Of the holdings under a longer
+    prefix, it takes ``m`` to make a survivor, which costs a comparison of the whole sets.
     """
     entries = offsets_of(others)
     matches = np.minimum(np.arange(1, MAX_MATCHES + 1), most[:, None])
-    probed = entries[(starts + shortest - 1)[:, None] + matches] - entries[starts, None]
-    cost = probed * PROBE_COST + probed / matches * size[:, None]
+    lengths = shortest[:, None] + matches - 1
+    holdings = entries[starts[:, None] + lengths] - entries[starts, None]
+    cost = holdings[:, :1] * lengths + holdings / matches * size[:, None]
     return cost.argmin(axis=1) + 1
 
 
@@ -63,9 +61,9 @@ def profile_documents(
     """Per row, its ``doc_id`` and the ``size`` of its set, and what the join needs to know of it.
 
     ``shingles`` are the hashes of those that another document has too, the rarest first.
-    ``frequencies`` are the document counts of those in the prefix, of which a candidate must share
-    ``matches``. If too many of a set's shingles are its own, no other can be similar: it has 0
-    matches and empty lists, and takes no further part.
+    ``frequencies`` are the document counts of those in the prefix for one match, and ``matches`` is
+    the number that the set demands of its lengthened prefix. If too many of a set's shingles are its
+    own, no other can be similar: it has 0 matches and empty lists, and takes no further part.
     """
 
     def grams_of(shard: pa.Table) -> Grams:
@@ -87,7 +85,7 @@ def profile_documents(
         matches = np.zeros(len(shard), np.int32)
         per_set = offsets[:-1], shared - needed + 1, needed, size
         matches[may_link] = choose_matches(frequency - 1, *(values[may_link] for values in per_set))
-        prefix = (shared - needed + matches) * may_link
+        prefix = (shared - needed + 1) * may_link
         in_prefix = np.arange(len(kept)) - offsets[owner] < prefix[owner]
         return pa.table(
             {
