@@ -3,11 +3,11 @@
 Documents are dealt into shards of a few megabytes. A shard counts its n-grams and sends each distinct
 one, as a hash, to a bucket. The bucket adds up the counts and answers with the totals of those that
 occur more than once. However frequent an n-gram is, a bucket sees it once per shard, so there are no
-hot keys; and as the hashes travel packed, each costs little more than its eight bytes.
+hot keys; and as the hashes travel packed, each costs little more than its own bytes.
 
 A hash has two independent halves of 64 bits. One picks the bucket and the other tells n-grams apart
 there. Buckets grow in number with the corpus and not in size, so the chance of mistaking an n-gram
-for another stays near 10^-13.
+for another stays near 10^-13. Where a count may now and then be too high, ``SHORT_KEY`` sends 32 bits.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ SHARD_BYTES = 6 * 2**20
 # Odd multipliers for the two halves of the polynomial hash modulo 2^64.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
 
-KEY, COUNT = np.dtype("<i8"), np.dtype("<i4")
+KEY, SHORT_KEY, COUNT = np.dtype("<i8"), np.dtype("<u4"), np.dtype("<i4")
 PARCELS = "shard int, bucket int, keys binary, counts binary"
 
 
@@ -73,15 +73,32 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.full(count, base, np.uint64).cumprod()
 
 
+class Layout(NamedTuple):
+    """The number of shards and of buckets, and the type of the keys that travel between them."""
+
+    count: int
+    key_type: np.dtype
+
+    def buckets(self, grams: Grams) -> np.ndarray:
+        """Where each n-gram is counted."""
+        return (grams.route >> 16) % self.count
+
+    def names(self, buckets: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """One number for each n-gram that its bucket can tell apart."""
+        return (buckets.astype(np.int64) << 32) + keys.astype(self.key_type)
+
+
 class Totals(NamedTuple):
-    """The keys of a shard's n-grams that occur more than once in the corpus, and how often."""
+    """The names of a shard's n-grams that occur more than once in the corpus, and how often."""
 
-    keys: np.ndarray
+    layout: Layout
+    names: np.ndarray
     counts: np.ndarray
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        """The count in the corpus for each of the shard's keys."""
-        places = pc.index_in(pa.array(keys), pa.array(self.keys)).fill_null(-1)
+    def of(self, grams: Grams) -> np.ndarray:
+        """The count in the corpus for each n-gram of the shard. It is the same in every shard."""
+        names = self.layout.names(self.layout.buckets(grams), grams.key)
+        places = pc.index_in(pa.array(names), pa.array(self.names)).fill_null(-1)
         return np.append(self.counts, 1)[places.to_numpy()]
 
 
@@ -104,8 +121,8 @@ def _parcels(shard, bucket, keys: np.ndarray, counts: np.ndarray, offsets: np.nd
     return pa.table(columns, ["shard", "bucket", "keys", "counts"]).filter(np.diff(offsets) > 0)
 
 
-def _add_up(parcels: pa.Table) -> pa.Table:
-    keys, offsets = _unpack(parcels["keys"], KEY)
+def _add_up(parcels: pa.Table, key_type: np.dtype) -> pa.Table:
+    keys, offsets = _unpack(parcels["keys"], key_type)
     numbers = pd.factorize(keys)[0]
     totals = np.bincount(numbers, _unpack(parcels["counts"], COUNT)[0])[numbers]
     recurs = totals > 1
@@ -119,6 +136,7 @@ def map_with_totals(
     work: Callable[[pa.Table, Totals], pa.Table],
     schema: StructType | str,
     shard_bytes: int = SHARD_BYTES,
+    key_type: np.dtype = KEY,
 ) -> DataFrame:
     """Count the ``grams_of`` all shards, then let ``work`` see each shard with its totals.
 
@@ -128,29 +146,35 @@ def map_with_totals(
     tasks = task_count(documents.sparkSession)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     count = tasks * math.ceil(size / shard_bytes / tasks)
+    layout = Layout(count, key_type)
 
     def grouped(rows: DataFrame, column: str):
         return rows.repartitionById(tasks, column).groupBy(column)
 
     def report(shard: pa.Table) -> pa.Table:
         grams = grams_of(shard)
-        numbers, keys = pd.factorize(grams.key)
-        buckets = np.empty(len(keys), np.min_scalar_type(count))
-        buckets[numbers] = (grams.route >> 16) % count
-        order = np.argsort(buckets, kind="stable")
+        buckets = layout.buckets(grams).astype(np.min_scalar_type(count))
+        numbers, names = pd.factorize(layout.names(buckets, grams.key))
+        examples = np.empty(len(names), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        order = np.argsort(buckets[examples], kind="stable")
         return _parcels(
             pa.repeat(shard["shard"][0], count),
             np.arange(count, dtype=np.int32),
-            keys[order],
+            grams.key[examples].astype(key_type)[order],
             np.bincount(numbers)[order],
-            offsets_of(np.bincount(buckets, minlength=count)),
+            offsets_of(np.bincount(buckets[examples], minlength=count)),
         )
 
+    def answer(parcels: pa.Table) -> pa.Table:
+        return _add_up(parcels, key_type)
+
     def finish(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, counts = _unpack(answers["keys"], KEY)[0], _unpack(answers["counts"], COUNT)[0]
-        return work(shard, Totals(keys, counts))
+        keys, offsets = _unpack(answers["keys"], key_type)
+        names = layout.names(answers["bucket"].to_numpy().repeat(np.diff(offsets)), keys)
+        return work(shard, Totals(layout, names, _unpack(answers["counts"], COUNT)[0]))
 
     shard = F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")
     shards = grouped(documents.withColumn("shard", shard), "shard")
-    answers = grouped(shards.applyInArrow(report, PARCELS), "bucket").applyInArrow(_add_up, PARCELS)
+    answers = grouped(shards.applyInArrow(report, PARCELS), "bucket").applyInArrow(answer, PARCELS)
     return shards.cogroup(grouped(answers, "shard")).applyInArrow(finish, schema)

@@ -114,7 +114,7 @@ def remove_repeated_passages(
         texts = as_texts(shard["text"])
         words = Words.of(texts)
         grams = Grams.of(words, window)
-        recurring = grams.start[totals.of(grams.key) > 1]
+        recurring = grams.start[totals.of(grams) > 1]
         found = np.fromiter(_occurrences(words, recurring, window), np.int64)
         owner, first, end = _merge(found, words, window)
         spans = [(edge - words.offsets[owner]).astype(np.int32) for edge in (first, end)]

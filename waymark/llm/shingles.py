@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.arrays import Words, as_lists, as_texts, offsets_of
-from waymark.llm.census import SHARD_BYTES, Grams, Totals, map_with_totals
+from waymark.llm.census import SHARD_BYTES, SHORT_KEY, Grams, Totals, map_with_totals
 
 MAX_MATCHES = 16
 
@@ -73,7 +73,7 @@ def profile_documents(
 
     def profile(shard: pa.Table, totals: Totals) -> pa.Table:
         grams = grams_of(shard)
-        frequency = totals.of(grams.key)
+        frequency = totals.of(grams)
         size = np.bincount(grams.owner, minlength=len(shard))
         shared = np.bincount(grams.owner[frequency > 1], minlength=len(shard))
         needed = -(-size * similarity.percent // 100)
@@ -98,4 +98,5 @@ def profile_documents(
         )
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return map_with_totals(texts, grams_of, profile, PROFILES, shard_bytes)
+    # Frequencies only order the shingles and rule sets out, so one that is too high loses no link.
+    return map_with_totals(texts, grams_of, profile, PROFILES, shard_bytes, SHORT_KEY)
