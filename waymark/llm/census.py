@@ -1,13 +1,14 @@
 """Counting the n-grams of a whole corpus, and telling each shard which of its own recur.
 
-Documents are dealt into shards of a few megabytes. A shard counts its n-grams and sends each distinct
-one, as a hash, to a bucket. The bucket adds up the counts and answers with the totals of those that
-occur more than once. However frequent an n-gram is, a bucket sees it once per shard, so there are no
-hot keys; and as the hashes travel packed, each costs little more than its own bytes.
+Documents are dealt into shards of a few megabytes. A shard counts its n-grams and sends each
+distinct one, as a hash, to a bucket. The bucket adds up the counts and answers with the totals of
+those that occur more than once. However frequent an n-gram is, a bucket sees it once per shard, so
+there are no hot keys; and as the hashes travel packed, each costs little more than its own bytes.
 
 A hash has two independent halves of 64 bits. One picks the bucket and the other tells n-grams apart
 there. Buckets grow in number with the corpus and not in size, so the chance of mistaking an n-gram
-for another stays near 10^-13. Where a count may now and then be too high, ``SHORT_KEY`` sends 32 bits.
+for another stays near 10^-13. Where a count may now and then be too high, ``SHORT_KEY`` sends 32
+bits.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waymark.llm.arrays import Words, offsets_of, utf8_bytes
+from waymark.llm.arrays import Words, as_blobs, offsets_of, utf8_bytes
 from waymark.session import task_count
 
 SHARD_BYTES = 6 * 2**20
@@ -60,7 +61,8 @@ class Grams(NamedTuple):
             base, size = BASES[half], len(words.ids)
             sums = np.zeros(size + 1, np.uint64)
             np.cumsum(digests[half::2][words.ids] * _powers(base, size), out=sums[1:])
-            return ((sums[end] - sums[start]) * _powers(pow(base, -1, 2**64), size)[start]).view(KEY)
+            unshift = _powers(pow(base, -1, 2**64), size)
+            return ((sums[end] - sums[start]) * unshift[start]).view(KEY)
 
         return cls(owner, start, hashes(0), hashes(1))
 
@@ -102,13 +104,6 @@ class Totals(NamedTuple):
         return np.append(self.counts, 1)[places.to_numpy()]
 
 
-def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    ends = (offsets * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(
-        pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)]
-    )
-
-
 def _unpack(column: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8_bytes(column.cast(pa.large_binary()).combine_chunks())
     return data.view(kind), offsets // kind.itemsize
@@ -117,7 +112,7 @@ def _unpack(column: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.nda
 def _parcels(shard, bucket, keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> pa.Table:
     """A row for each shard and bucket that have something to tell each other."""
     counts = np.minimum(counts, np.iinfo(COUNT).max).astype(COUNT)
-    columns = [shard, bucket, _pack(keys, offsets), _pack(counts, offsets)]
+    columns = [shard, bucket, as_blobs(keys, offsets), as_blobs(counts, offsets)]
     return pa.table(columns, ["shard", "bucket", "keys", "counts"]).filter(np.diff(offsets) > 0)
 
 

@@ -1,14 +1,15 @@
 """An exact Jaccard join of documents by their word shingles, with adaptive prefixes.
 
-A document's set holds its distinct runs of words, with A-Z lower-cased; a text with fewer words than
-a shingle is one shingle. Documents with equal sets are joined as one. An inverted index finds the sets
-whose first shared shingle comes early enough in both. Their lengthened prefixes, which ``shingles``
-describes, must then share as many as the less demanding one asks for, and only such pairs are
-verified on the whole sets.
+A document's set holds its distinct runs of words, with A-Z lower-cased; a text with fewer words
+than a shingle is one shingle. Documents with equal sets are joined as one. An inverted index finds
+the sets whose first shared shingle comes early enough in both. Their lengthened prefixes, which
+``shingles`` describes, must then share as many as the less demanding one asks for, and only such
+pairs are verified on the whole sets.
 
 Grouping needs no link between documents that are connected already. So each set is first compared
 only with the *hubs* of its prefix: per shingle, the most typical set that has it. That connects a
-crowd of near copies with one comparison each. The complete join then skips all pairs within a group.
+crowd of near copies with one comparison each. The complete join then skips all pairs within a
+group.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ PAIR = ["doc_id", "other_id"]
 class SimilarPairs(NamedTuple):
     """All links of a corpus, without a pair for every two copies.
 
-    ``copies`` links each ``doc_id`` to the lowest ``other_id`` with an equal set, if that is another.
-    ``pairs`` has every two similar sets once, by those lowest ids, with their ``similarity``.
+    ``copies`` links each ``doc_id`` to the lowest ``other_id`` with an equal set, if that is
+    another. ``pairs`` has every two similar sets once, by those lowest ids, with their
+    ``similarity``.
     """
 
     copies: DataFrame
@@ -60,8 +62,8 @@ def _distinct_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _entries(sets: DataFrame, group: Column) -> DataFrame:
     """The inverted index: an ``entry`` for each ``shingle`` of a prefix, in one of its ``lists``.
 
-    Entries sort by how typical their set is, which is by the share of shingles that others have too.
-    ``rest`` counts the set's shingles from this one on.
+    Entries sort by how typical their set is, which is by the share of shingles that others have
+    too. ``rest`` counts the set's shingles from this one on.
     """
     shared = F.size("shingles")
     prefix = F.slice("shingles", 1, F.size("frequencies")).alias("shingles")
@@ -84,7 +86,8 @@ def _entries(sets: DataFrame, group: Column) -> DataFrame:
 
 
 def _to_all_lists(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("list", F.explode(F.sequence(F.lit(0), F.col("lists") - 1))).drop("lists")
+    every_list = F.sequence(F.lit(0), F.col("lists") - 1)
+    return rows.withColumn("list", F.explode(every_list)).drop("lists")
 
 
 def _can_reach(entry: Column, other_size: Column, percent: int) -> Column:
@@ -106,7 +109,8 @@ def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
 def _meet_hubs(sets: DataFrame) -> DataFrame:
     entries = _entries(sets, F.col("doc_id"))
     hubs = entries.groupBy("shingle", "lists").agg(F.min("entry").alias("other"))
-    return entries.join(_to_all_lists(hubs), ["shingle", "list"]).where("entry.doc_id != other.doc_id")
+    meetings = entries.join(_to_all_lists(hubs), ["shingle", "list"])
+    return meetings.where("entry.doc_id != other.doc_id")
 
 
 def _meet_across(entries: DataFrame, percent: int) -> DataFrame:
@@ -144,9 +148,9 @@ def _verify(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = store(candidates)
     hot = heavy_keys(pairs, *PAIR)
     length = (F.size("frequencies") + F.col("matches") - 1).alias("length")
+    whole = sets.select("doc_id", F.struct("size", "shingles", "matches", length))
     for key, side in zip(PAIR, ("left", "right")):
-        whole = F.struct("size", "shingles", "matches", length).alias(side)
-        pairs = salted_join(pairs, sets.select(F.col("doc_id").alias(key), whole), key, hot, "inner")
+        pairs = salted_join(pairs, whole.toDF(key, side), key, hot, "inner")
     matches = F.size(F.array_intersect(prefix("left"), prefix("right")))
     shared = F.when(
         matches >= F.least("left.matches", "right.matches"),
@@ -175,7 +179,8 @@ def similar_pairs(
 ) -> SimilarPairs:
     """Every link between documents. Rows without an id or without words have none.
 
-    A crowd of near copies has quadratically many links; ``group_near_duplicates`` does without them.
+    A crowd of near copies has quadratically many links; ``group_near_duplicates`` does without
+    them.
     """
     percent = similarity.percent
     sets, copies = _distinct_sets(store(profile_documents(documents, similarity, shard_bytes)))
@@ -189,8 +194,8 @@ def group_near_duplicates(
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links reach.
 
     Sets that are exactly as similar as required are linked. A null or blank text has an empty set
-    and no links. Rows that share an id are one document with the links of all their texts, and a row
-    without an id has no component. Other columns are ignored, and no rows give no rows.
+    and no links. Rows that share an id are one document with the links of all their texts, and a
+    row without an id has no component. Other columns are ignored, and no rows give no rows.
     """
     percent, result = similarity.percent, scratch_folder(documents.sparkSession)
 

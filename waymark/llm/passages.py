@@ -1,9 +1,10 @@
 """Removing passages that occur more than once in a corpus.
 
-A census of all windows of words confirms which of them recur. Each shard of documents then spells out
-the recurring passages that concern it, compiles them into Aho-Corasick automata, and streams all of
-its documents through those to locate every occurrence. Automata are sharded like the documents, so
-the scanning stays linear in the corpus, which it would not if every document met every automaton.
+A census of all windows of words confirms which of them recur. Each shard of documents then spells
+out the recurring passages that concern it, compiles them into Aho-Corasick automata, and streams
+all of its documents through those to locate every occurrence. Automata are sharded like the
+documents, so the scanning stays linear in the corpus, which it would not if every document met
+every automaton.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ def _occurrences(words: Words, recurring: np.ndarray, window: int) -> Iterator[i
     """The first word of every occurrence of a confirmed phrase."""
     stream, width = _spell(words)
     length = window * width
-    phrases = {stream[at : at + length] for at in (_phrase_starts(recurring, window) * width).tolist()}
+    starts = _phrase_starts(recurring, window) * width
+    phrases = {stream[at : at + length] for at in starts.tolist()}
     edges = (words.offsets * width).tolist()
     for some in batched(phrases, max(AUTOMATON_SYMBOLS // length, 1)):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)

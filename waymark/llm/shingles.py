@@ -1,9 +1,9 @@
 """Documents as sets of shingles in order of rarity, each with a prefix of its own length.
 
-If two sets must share ``a`` shingles to be similar, their first ``m`` shared ones lie among the first
-``size - a + m`` of either. So a prefix that is longer by ``m - 1`` may demand ``m`` matches, which
-costs more to compare and leaves fewer candidates to verify. Every set picks its ``m`` from the
-frequencies of its own shingles (Wang, Li and Feng, 2012).
+If two sets must share ``a`` shingles to be similar, their first ``m`` shared ones lie among the
+first ``size - a + m`` of either. So a prefix that is longer by ``m - 1`` may demand ``m`` matches,
+which costs more to compare and leaves fewer candidates to verify. Every set picks its ``m`` from
+the frequencies of its own shingles (Wang, Li and Feng, 2012).
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ def choose_matches(
 
     ``others`` has, for the shingles of all sets end to end, how many other documents hold them. A
     set's run begins at ``starts``, and its prefix for one match has ``shortest`` of them. Each
-    holder of those is a candidate, and costs a comparison of prefixes. Of the holdings under a longer
-    prefix, it takes ``m`` to make a survivor, which costs a comparison of the whole sets.
+    holder of those is a candidate, and costs a comparison of prefixes. Of the holdings under a
+    longer prefix, it takes ``m`` to make a survivor, which costs a comparison of the whole sets.
     """
     entries = offsets_of(others)
     matches = np.minimum(np.arange(1, MAX_MATCHES + 1), most[:, None])
@@ -62,8 +62,8 @@ def profile_documents(
 
     ``shingles`` are the hashes of those that another document has too, the rarest first.
     ``frequencies`` are the document counts of those in the prefix for one match, and ``matches`` is
-    the number that the set demands of its lengthened prefix. If too many of a set's shingles are its
-    own, no other can be similar: it has 0 matches and empty lists, and takes no further part.
+    the number that the set demands of its lengthened prefix. If too many of a set's shingles are
+    its own, no other can be similar: it has 0 matches and empty lists, and takes no further part.
     """
 
     def grams_of(shard: pa.Table) -> Grams:
@@ -81,7 +81,8 @@ def profile_documents(
 
         kept = np.flatnonzero((frequency > 1) & may_link[grams.owner])
         kept = kept[np.lexsort((grams.key[kept], frequency[kept], grams.owner[kept]))]
-        owner, frequency, offsets = grams.owner[kept], frequency[kept], offsets_of(shared * may_link)
+        owner, frequency = grams.owner[kept], frequency[kept]
+        offsets = offsets_of(shared * may_link)
         matches = np.zeros(len(shard), np.int32)
         per_set = offsets[:-1], shared - needed + 1, needed, size
         matches[may_link] = choose_matches(frequency - 1, *(values[may_link] for values in per_set))
