@@ -98,10 +98,11 @@ def _can_reach(entry: Column, other_size: Column, percent: int) -> Column:
 def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
     """The pairs whose ``entry`` and ``other`` meet early enough in both sets."""
     entry, other = F.col("entry"), F.col("other")
+    ids = entry["doc_id"], other["doc_id"]
     return (
         meetings.where(_can_reach(entry, other["size"], percent))
         .where(_can_reach(other, entry["size"], percent))
-        .select(entry["doc_id"].alias("doc_id"), other["doc_id"].alias("other_id"))
+        .select(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_id"))
         .distinct()
     )
 
@@ -161,11 +162,7 @@ def _verify(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         # As a generated column, the intersection is computed once and not again in the filter.
         pairs.withColumn("shared", F.explode(F.array(shared)))
         .where(100 * F.col("shared") >= percent * union)
-        .select(
-            F.least(*PAIR).alias("doc_id"),
-            F.greatest(*PAIR).alias("other_id"),
-            (F.col("shared") / union).alias("similarity"),
-        )
+        .select(*PAIR, (F.col("shared") / union).alias("similarity"))
     )
 
 
