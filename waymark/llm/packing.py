@@ -116,9 +116,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, by which a reader of the sequences can verify each piece."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def plan_sequences(
     documents: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_LENGTH
 ) -> DataFrame:
-    """Cut and pack documents, keeping only the checksum ``ids_crc32`` of each piece's ids."""
-    pieces = cut_into_pieces(documents, tokenizer_path, capacity)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    """Cut and pack documents, keeping only the checksum of each piece's ids."""
+    pieces = with_checksums(cut_into_pieces(documents, tokenizer_path, capacity))
+    return pack_pieces(pieces.drop("ids"), capacity)
