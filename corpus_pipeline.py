@@ -1,16 +1,19 @@
-"""From raw documents to a plan of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept and the folder of raw
 tables. All but the last return the columns that they were given. A null text counts as empty and
 stays null, rows that share an id stay or go together as near duplicates, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.llm import near_duplicates, packing, passages, secret_scan, toxicity
 from waymark.llm.staging import store
 from waymark.llm.tables import read_corpus_table, training_labels
+from waymark.session import build_session
 
 
 def _recount(docs: DataFrame) -> DataFrame:
@@ -46,8 +49,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece its place in a training sequence."""
-    return packing.plan_sequences(docs)
+    """The token ids of every piece of every document, with its place in a training sequence."""
+    return packing.pack_pieces(packing.with_checksums(packing.cut_into_pieces(docs)))
 
 
 STAGES = [
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write its training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), options.input)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
