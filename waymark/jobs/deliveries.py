@@ -24,6 +24,9 @@ from waymark.sources.workbooks import parse_workbooks, read_workbooks, unreadabl
 
 REPORTS = "reports/deliveries"
 
+# Marks a master whose ids are unique, which spares the next refresh a shuffle of all its rows.
+WITHOUT_COPIES = "_WITHOUT_COPIES"
+
 
 def open_deliveries(inbox: DataFrame, names: Sequence[str], workspace: Folder) -> DataFrame:
     """Parse the workbooks of the named tables once, and report the files that are unreadable."""
@@ -93,7 +96,9 @@ def refresh_master(tables: Tables, inbox: DataFrame, workspace: Folder) -> Maste
     one delivery can move the statistics and the label codes of all. A stop leaves the old master
     or the new one, each with its own CSV copy if the old one had one.
     """
-    saved = load_master(workspace).rows.select(VISITS.names).distinct()
+    old, saved = master_folder(workspace), load_master(workspace).rows.select(VISITS.names)
+    if not old.has(WITHOUT_COPIES):
+        saved = saved.distinct()
     changes = delivered_changes(inbox, ["visits", "users", "attractions"], workspace)
 
     def merged(name: str) -> DataFrame:
@@ -110,4 +115,6 @@ def refresh_master(tables: Tables, inbox: DataFrame, workspace: Folder) -> Maste
         ],
     )
     current = replace(tables, visits=visits, users=users, attractions=attractions)
-    return rebuild_master(current, workspace, with_csv=master_folder(workspace).has(MASTER_CSV))
+    master = rebuild_master(current, workspace, with_csv=old.has(MASTER_CSV))
+    master_folder(workspace).mark(WITHOUT_COPIES)
+    return master
