@@ -24,11 +24,8 @@ ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(.*)"
 
 # Words that give away adult, gambling, drug-selling and advertising sites in a host's name.
-FLAGGED_WORDS = (
-    *("adult", "porn", "xxx"),
-    *("bets", "betting", "casino", "poker"),
-    *("pills", "viagra"),
-    *("ads", "malware", "phishing", "spam"),
+FLAGGED_WORDS = tuple(
+    "ads adult bets betting casino malware phishing pills poker porn spam viagra xxx".split()
 )
 
 
