@@ -59,9 +59,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subword_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = subwords.compile_model()
-    encoded = subwords.encode_documents(read_documents(spark, data_dir), model)
-    return subwords.decode_documents(encoded, model).select(
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    return subwords.encode_documents(documents, subwords.compile_model(), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
@@ -83,7 +82,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Lone spaces are nearly all of the white space, and are right as they are.
     single_spaced = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", sha256(single_spaced).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", sha256(single_spaced).alias("kept_sha256")
+    )
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:

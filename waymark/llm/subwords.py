@@ -14,18 +14,18 @@ shortest path gives the model's own ids for both kinds.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from waymark.llm.arrays import as_lists, in_slices, offsets_of, utf8_bytes
+from waymark.llm.arrays import as_lists, offsets_of, text_slices, utf8_bytes
 from waymark.llm.memo import ChunkMemo
 from waymark.llm.normaliser import SPACE_MARK, Normaliser
 from waymark.llm.transducers import Arcs, Lexicon, Weigher, shortest_path
@@ -36,6 +36,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 # The weights of this many pairs of pieces are remembered.
 MAX_PAIRS = 500_000
 
+ROWS_PER_DECODE = 500
+
 
 class _MergeWeights:
     """Weight 1 for a piece that merging can leave after the one before it, and else infinity.
@@ -52,7 +54,9 @@ class _MergeWeights:
         if len(self._known) > MAX_PAIRS:
             self._known = {}
         places, pairs = pd.factorize(before.astype(np.int64) << 32 | label)
-        return np.array([self._known.get(pair) or self._weigh(pair) for pair in pairs.tolist()])[places]
+        return np.array(
+            [self._known.get(pair) or self._weigh(pair) for pair in pairs.tolist()]
+        )[places]
 
     def _weigh(self, pair: int) -> float:
         left, right = (self._spellings[label] for label in divmod(pair, 2**32))
@@ -85,28 +89,22 @@ class PieceTransducer:
         self._normaliser, self._weigh, self._unknown_id = normaliser, weigh, unknown_id
         self._lexicon = Lexicon({piece.encode(): id_ for piece, id_ in pieces.items()})
         self._fallback = np.array(fallback, np.int32)
-        self._surfaces = pa.array(surfaces, pa.binary())
+        self._surfaces = pa.array(surfaces, pa.large_binary())
         self._spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
 
-    def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """The ids of each text."""
+    def encoder(self) -> Callable[[pa.LargeStringArray], pa.ListArray]:
+        """A function from texts to their ids, which remembers the words that it has met."""
         memo = ChunkMemo(self._word_starts, self._segment)
-
-        def ids_of(texts: pa.Array) -> pa.Array:
-            return self._fuse_unknowns(memo.encode(self._normaliser.apply(texts)))
-
-        return (in_slices(texts, ids_of) for texts in batches)
+        return lambda texts: self._fuse_unknowns(memo.encode(self._normaliser.apply(texts)))
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         """The text of each list of ids: the transducer read backwards, which is deterministic."""
-
-        def text_of(ids: pa.Array) -> str:
-            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._surfaces)))
-            spelled = self._surfaces.take(pc.if_else(is_known.fill_null(False), ids, self._unknown_id))
-            data = utf8_bytes(spelled.cast(pa.large_binary()))[0]
-            return self._normaliser.invert(data.tobytes().decode(errors="replace"))
-
-        return pa.array([text_of(ids.values) if ids.is_valid else "" for ids in sequences], pa.string())
+        ids = sequences.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
+        data, ends = utf8_bytes(self._surfaces.take(ids))
+        edges = ends[offsets_of(sequences.value_lengths().fill_null(0).to_numpy())].tolist()
+        spelled = (data[a:b].tobytes().decode(errors="replace") for a, b in pairwise(edges))
+        return pa.array(map(self._normaliser.invert, spelled), pa.string())
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The first of each run of space marks, provided that no piece passes over such a place."""
@@ -177,30 +175,41 @@ def _likelihood_weights(spellings: list[str], scores: dict[str, float]) -> Weigh
     return lambda before, label: weights[label]
 
 
-def encode_documents(documents: DataFrame, model: PieceTransducer) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, model: PieceTransducer, with_decoded: bool = False
+) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, without any for the beginning or the end.
 
-    A null or empty text has no ids. Rows are independent and never shuffled, so repeated rows stay
-    repeated and an empty table stays empty.
+    ``with_decoded`` adds what ``decode_documents`` would, in the same pass. A null or empty text
+    has no ids. Rows are independent and never shuffled, so repeated rows stay repeated and an empty
+    table stays empty.
     """
+    added = StructType.fromDDL("ids array<int>, decoded string")[: 1 + with_decoded]
+    rows = documents.drop(*added.names)
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return model.encode(batches)
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = model.encoder()
+        for batch in batches:
+            for some, texts in text_slices(batch["text"]):
+                encoded = batch[some].append_column("ids", encode(texts))
+                if with_decoded:
+                    encoded = encoded.append_column("decoded", model.decode(encoded["ids"]))
+                yield encoded
 
-    return documents.withColumn("ids", encode("text"))
+    return rows.mapInArrow(extend, StructType([*rows.schema, *added]))
 
 
 def decode_documents(encoded: DataFrame, model: PieceTransducer) -> DataFrame:
     """Add ``decoded``, the text that each row's ``ids`` spell.
 
-    That is the original text as far as the normaliser keeps it; a literal U+2581 returns as a space.
-    A null list and control ids give nothing, null and foreign ids count as the unknown id, and
-    bytes that aren't UTF-8 give U+FFFD.
+    That is the original text as far as the normaliser keeps it; a literal U+2581 returns as a
+    space. A null list and control ids give nothing, null and foreign ids count as the unknown id,
+    and bytes that aren't UTF-8 give U+FFFD.
     """
 
     @F.arrow_udf("string")
     def decode(sequences: pa.Array) -> pa.Array:
-        return model.decode(sequences)
+        starts = range(0, max(len(sequences), 1), ROWS_PER_DECODE)
+        return pa.concat_arrays([model.decode(sequences.slice(n, ROWS_PER_DECODE)) for n in starts])
 
     return encoded.withColumn("decoded", decode("ids"))
