@@ -52,7 +52,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page may be used, by the listed rules or else by rules mined from weak labels."""
+    """Whether each page may be used, by the listed rules or else by rules from weak labels."""
     pages = read_corpus_table(spark, data_dir, "pages")
     return urls.judge_urls(pages, URL_RULES, urls.mine_rules(urls.weak_labels(pages, URL_RULES)))
 
