@@ -109,6 +109,11 @@ def test_redaction_covers_overlaps_and_leaves_nothing_to_find(spark):
     assert not any(row["secrets"] for row in by_id(find_secrets(redacted)))
 
 
+def test_a_very_long_list_of_digests_is_redacted_whole(spark):
+    [row] = redact_secrets(documents_of(spark, [f"{HEX}  café.bin\n" * 100_000])).collect()
+    assert row.text.splitlines() == ["[REDACTED]  café.bin"] * 100_000
+
+
 def test_repeated_rows_stay_and_no_rows_give_none(spark):
     rows = documents_of(spark, [KEY, KEY], [None, None])
     assert [row.text for row in redact_secrets(rows).collect()] == ["[REDACTED]"] * 2
