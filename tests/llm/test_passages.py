@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, stored_rows, words_of
-from waymark.llm import passages, queries
+from waymark.llm import census, passages, queries
 from waymark.llm.passages import remove_repeated_passages
 
 
@@ -68,6 +68,16 @@ def test_any_division_of_the_work_removes_exactly_the_covered_words(
         assert row["n_removed"] or row["text"] == text
 
 
+def test_tasks_grow_in_number_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(census, "SHARDS_PER_TASK", 2)
+    monkeypatch.setattr(census, "task_count", lambda spark: 3)
+    texts = [f"same words {number:09d}" for number in range(24)]
+    cleaned = remove_repeated_passages(documents_of(spark, texts), window=2, shard_bytes=20)
+    rows = by_id(cleaned.withColumn("task", F.spark_partition_id()))
+    assert [row["text"] for row in rows] == [text[-9:] for text in texts]
+    assert 6 < len({row["task"] for row in rows}) <= 12
+
+
 def test_layout_and_other_columns_stay_and_no_window_spans_two_texts(spark):
     texts = [" keep\n\na b  c\tthis\n", "é a\nb c", "x a", "b c y", "p q r", "p q r"]
     rows = documents_of(spark, texts, [1, 2, 3, 4, None, None])

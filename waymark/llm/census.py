@@ -26,11 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waymark.llm.arrays import Words, as_blobs, offsets_of, utf8_bytes
+from waymark.llm.arrays import Words, as_blobs, offsets_of, run_starts, utf8_bytes
 from waymark.session import task_count
 
 SHARD_BYTES = 6 * 2**20
 
+# This bounds what a task has to sort, and what has to be done again if it is lost.
+SHARDS_PER_TASK = 64
+
 # Odd multipliers for the two halves of the polynomial hash modulo 2^64.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
 
@@ -138,8 +141,8 @@ def map_with_totals(
     ``documents`` has ``doc_id``, ``text`` and whatever else ``work`` needs. It is shuffled once for
     both passes. A row's shard follows from its values, so a task that is run again does the same.
     """
-    tasks = task_count(documents.sparkSession)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    tasks = max(task_count(documents.sparkSession), math.ceil(size / shard_bytes / SHARDS_PER_TASK))
     count = tasks * math.ceil(size / shard_bytes / tasks)
     layout = Layout(count, key_type)
 
@@ -153,12 +156,14 @@ def map_with_totals(
         examples = np.empty(len(names), np.int64)
         examples[numbers] = np.arange(len(numbers))
         order = np.argsort(buckets[examples], kind="stable")
+        addresses = buckets[examples[order]]
+        starts = run_starts(addresses)
         return _parcels(
-            pa.repeat(shard["shard"][0], count),
-            np.arange(count, dtype=np.int32),
+            pa.repeat(shard["shard"][0], len(starts)),
+            addresses[starts].astype(np.int32),
             grams.key[examples].astype(key_type)[order],
             np.bincount(numbers)[order],
-            offsets_of(np.bincount(buckets[examples], minlength=count)),
+            np.append(starts, len(addresses)),
         )
 
     def answer(parcels: pa.Table) -> pa.Table:
