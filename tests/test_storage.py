@@ -97,6 +97,27 @@ def test_upserts_replace_whole_rows_across_snapshots(spark, workspace):
     assert any(Path(workspace.path).glob("*/snapshot"))
 
 
+def test_a_large_table_is_rewritten_only_for_large_changes(spark, workspace):
+    def notes(count, edition):
+        key = F.col("id").cast("int")
+        rows = spark.range(count, numPartitions=1)
+        return rows.select(key, F.lit(edition), F.md5(key.cast("string"))).toDF(*NOTES.names)
+
+    def state():
+        reader = KeyedTable(workspace, NOTES, ["key"], precedence=["edition"])
+        editions = rows_of(reader.read().groupBy("edition").count())
+        assert rows_of(table.read().groupBy("edition").count()) == editions
+        return len(list(Path(workspace.path).glob("*/snapshot"))), dict(editions)
+
+    table = KeyedTable(workspace, NOTES, ["key"], precedence=["edition"], max_changes=2)
+    table.replace(notes(5000, 0))
+    for count, edition in [(4, 1), (1, 7), (3, 2), (2, 3)]:
+        table.upsert(notes(count, edition))
+    assert state() == (1, {0: 4996, 1: 1, 2: 1, 3: 1, 7: 1})
+    table.upsert(notes(3000, 4))
+    assert state() == (2, {0: 2000, 4: 2999, 7: 1})
+
+
 def test_precedence_outranks_arrival_and_a_step_counts_once(spark, workspace):
     table = KeyedTable(workspace, NOTES, ["key"], precedence=["edition"])
     table.replace(spark.createDataFrame([(1, 5, "kept"), (2, 5, "replaced")], NOTES))

@@ -12,17 +12,22 @@ from pyspark.sql.types import StructType
 from waymark.operators.deliveries import upsert
 from waymark.operators.joins import union_all
 from waymark.operators.ranking import first_per_key
+from waymark.operators.sizing import input_bytes
 from waymark.sources.folders import Folder
 from waymark.sources.scratch import materialize
 from waymark.sources.versions import COMMITTED, committed_versions, saving, version_folder
 
+# The whole table is written anew only once the changes have this share of its stored size.
+REWRITE_SHARE = 0.2
+
 
 @dataclass
 class KeyedTable:
     """The latest snapshot in a folder, overlaid with the changes that were saved after it.
 
     An upsert writes only its changes, so its cost follows the delivery and not the table. After
-    ``max_changes`` of them, the next folds everything into a new snapshot to keep reads cheap.
+    ``max_changes`` of them, the next merges them into one to keep reads cheap, or folds them into
+    a new snapshot if they have grown large beside the old one.
     Of two rows with one key, the greater by the columns of ``precedence`` wins, then the later.
     A write with a numbered ``step``, such as a stream's batch, takes effect once even if repeated.
     A table has one writer, which lists the versions once and then keeps track of them itself.
@@ -48,9 +53,13 @@ class KeyedTable:
         snapshot, earlier = self._parts()
         if len(earlier) < self.max_changes:
             self._save("changes", changes, step)
+            return
+        pending = [materialize(changes.select(self.schema.names)), *earlier]
+        stored_bytes = input_bytes(snapshot) if snapshot.inputFiles() else 0
+        if sum(map(input_bytes, pending)) < REWRITE_SHARE * stored_bytes:
+            self._save("merged_changes", self._winners(pending), step)
         else:
-            latest = materialize(changes.select(self.schema.names))
-            self.replace(self._overlay(snapshot, [latest, *earlier]), step)
+            self.replace(self._overlay(snapshot, pending), step)
 
     def _save(self, kind: str, rows: DataFrame, step: int | None) -> None:
         if step is not None and version_folder(self.folder, step).has(COMMITTED):
@@ -60,17 +69,21 @@ class KeyedTable:
         snapshot, earlier = self._parts()
         with saving(self.folder, step) as version:
             stored = version.write(kind, rows.select(self.schema.names))
-        self._written = (stored, []) if kind == "snapshot" else (snapshot, [stored, *earlier])
+        changes = [stored, *earlier] if kind == "changes" else [stored]
+        self._written = (stored, []) if kind == "snapshot" else (snapshot, changes)
 
     def _parts(self) -> tuple[DataFrame, list[DataFrame]]:
         """The latest snapshot, and the changes since then with the newest first."""
         if self._written:
             return self._written
-        changes = []
+        changes, is_merged = [], False
         for version in committed_versions(self.folder):
             if version.has("snapshot"):
                 return version.read("snapshot", self.schema), changes
-            changes.append(version.read("changes", self.schema))
+            if not is_merged:
+                is_merged = version.has("merged_changes")
+                kind = "merged_changes" if is_merged else "changes"
+                changes.append(version.read(kind, self.schema))
         return self.folder.spark.createDataFrame([], self.schema).limit(0), changes
 
     def _overlay(self, snapshot: DataFrame, changes: list[DataFrame]) -> DataFrame:
@@ -78,6 +91,8 @@ class KeyedTable:
             return snapshot
         if self.precedence:
             changes = [*changes, snapshot.join(union_all(changes), list(self.keys), "left_semi")]
+        return upsert(snapshot, self._winners(changes), self.keys)
+
+    def _winners(self, changes: list[DataFrame]) -> DataFrame:
         rivals = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes))
-        winners = first_per_key(rivals, self.keys, [*map(F.desc, self.precedence), "_age"])
-        return upsert(snapshot, winners, self.keys)
+        return first_per_key(rivals, self.keys, [*map(F.desc, self.precedence), "_age"])
