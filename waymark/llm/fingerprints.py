@@ -103,20 +103,34 @@ def likeness(left: Column, right: Column) -> Column:
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
+def _first_position(ordered: Column, wanted: Column) -> Column:
+    """Where a hash first occurs, by binary search in sorted marks; null if it doesn't."""
+
+    def skip_lesser(skipped: Column, step: Column) -> Column:
+        is_less = F.get(ordered, skipped + step - 1)["hash"] < wanted
+        return F.when(is_less, skipped + step).otherwise(skipped)
+
+    def position(skipped: Column) -> Column:
+        mark = F.get(ordered, skipped)
+        return F.when(mark["hash"] == wanted, mark["position"])
+
+    steps = F.lit([2**bit for bit in reversed(range(POSITION_BITS))])
+    return F.aggregate(steps, F.lit(0), skip_lesser, position)
+
+
 def shared_marks(left: Column, right: Column) -> Column:
     """Where two texts match: each mark of ``left`` whose hash ``right`` has too.
 
     The marks gain ``other_position``, the first place of that hash in the other text.
     """
 
-    def locate(hashes: Column) -> Column:
+    def locate(ordered: Column) -> Column:
         def with_other(mark: Column) -> Column:
-            other = F.get(right, (F.array_position(hashes, mark["hash"]) - 1).cast("int"))
-            return mark.withField("other_position", other["position"])
+            return mark.withField("other_position", _first_position(ordered, mark["hash"]))
 
         return F.filter(F.transform(left, with_other), lambda m: m["other_position"].isNotNull())
 
-    return let(right["hash"], locate)
+    return let(F.sort_array(right), locate)
 
 
 def as_string(fingerprint: Column | str) -> Column:
