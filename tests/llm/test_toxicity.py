@@ -58,6 +58,13 @@ def test_only_whole_identity_terms_are_swapped(spark):
     ]
 
 
+def test_a_run_on_text_is_swapped_in_short_stretches_of_whole_words(spark):
+    texts = documents_of(spark, [("german " * 700 + "man ") * 40])
+    pairs = counterfactuals(texts, [("man", "woman")]).collect()
+    assert len(pairs) == 40 and max(len(pair.sentence) for pair in pairs) < 1010
+    assert all(set(pair.swapped.split()) == {"german", "woman"} for pair in pairs)
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     padding = "harmless " * 300_000
     abusive, harmless = scores(spark, model, padding + "(SCUM), Idiots/morons", padding)

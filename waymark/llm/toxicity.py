@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +47,9 @@ WORD_END = "$"
 LEAST_SHARE = 0.4
 SHORT_TEXT = 150
 
-SENTENCE = re.compile(r"[^.!?\n]+")
+# A sentence is copied for every swap, so a run-on one ends with the word at 1,000 characters.
+SENTENCE = re.compile(r"[^.!?\n]{1,1000}\w*")
+PAIRS_PER_BATCH = 1000
 
 
 class Training(NamedTuple):
@@ -201,7 +204,7 @@ def counterfactuals(
         for batch in batches:
             mentions = pc.match_substring_regex(batch["text"], rf"(?i)(^|\PL)({any_term})($|\PL)")
             for text in batch["text"].filter(mentions):
-                if pairs := list(pairs_in(text.as_py())):
+                for pairs in batched(pairs_in(text.as_py()), PAIRS_PER_BATCH):
                     yield pa.record_batch(dict(zip(("sentence", "swapped"), zip(*pairs))))
 
     return texts.select("text").mapInArrow(swap, "sentence string, swapped string")
