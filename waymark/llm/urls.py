@@ -7,22 +7,29 @@ checked only against the rules filed under its own tokens.
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from sys import intern
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.expressions import find_all, let, or_empty
+from waymark.llm.expressions import find_all, or_empty
+from waymark.llm.pattern_growth import Tally, grow_rules
 from waymark.operators.joins import lookup
+from waymark.session import task_count
 from waymark.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(.*)"
 
+RULES_PER_BATCH = 4096
+
 # Words that give away adult, gambling, drug-selling and advertising sites in a host's name.
 FLAGGED_WORDS = tuple(
     "ads adult bets betting casino malware phishing pills poker porn spam viagra xxx".split()
@@ -43,16 +50,11 @@ class ListRule(NamedTuple):
 
 
 class Mining(NamedTuple):
-    """What a mined rule needs: a share and a number of the labelled URLs, and a confidence.
-
-    A frequent URL of n tokens has 2^n frequent combinations, so a URL with more than
-    ``basket_size`` tokens is mined as several baskets of neighbouring tokens.
-    """
+    """What a mined rule needs: a share and a number of the labelled URLs, and a confidence."""
 
     min_support: float = 0.001
     min_count: int = 5
     min_confidence: float = 0.95
-    basket_size: int = 10
 
 
 def _url_part(url: Column | str, number: int) -> Column:
@@ -113,46 +115,80 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """The inverted index of the rules that rows of ``url`` and ``label`` support.
 
     A rule has the ``tokens`` that a URL must all have to be blocked, its ``confidence`` and
-    ``support``, and the ``token`` that it is filed under. A rule that holds without one of its
-    tokens too is dropped. Null labels and URLs without tokens are ignored; repeated rows count
-    again.
+    ``support`` over whole URLs, and the ``token`` that it is filed under. A rule that holds without
+    some of its tokens too is dropped. Null labels and URLs without tokens are ignored; repeated
+    rows count again.
     """
-
-    def baskets_of(tokens: Column) -> Column:
-        last = F.greatest(F.size(tokens), F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(mining.basket_size))
-        return F.transform(starts, lambda start: F.slice(tokens, start, mining.basket_size))
-
-    with_label = F.when(F.col("label") == BLOCK, F.array_append("items", BLOCK))
     baskets = materialize(
         labelled.where(F.isnotnull("label"))
-        .select("label", F.explode(let(url_tokens("url"), baskets_of)).alias("items"))
-        .where(F.size("items") > 0)
-        .select(with_label.otherwise(F.col("items")).alias("items"))
+        .groupBy(F.sort_array(url_tokens("url")).alias("tokens"))
+        .agg(F.count_if(F.col("label") == BLOCK).alias("hits"), F.count("*").alias("seen"))
+        .withColumn("basket", F.monotonically_increasing_id())
+    ).where(F.size("tokens") > 0)
+    total = baskets.agg(F.sum("seen")).first()[0] or 1
+    min_hits = max(math.ceil(mining.min_support * total), mining.min_count, 1)
+
+    entries = baskets.select("basket", "hits", "seen", F.explode("tokens").alias("token"))
+    frequent = materialize(_add_up(entries, "token").where(F.col("hits") >= min_hits))
+    confidence = F.col("hits") / F.col("seen")
+    is_rule = confidence >= mining.min_confidence
+    alone = frequent.where(is_rule).withColumn("tokens", F.array("token"))
+    bases = _pattern_bases(entries, frequent.where(~is_rule))
+    combined = _minimal(materialize(_grow(bases, min_hits, mining.min_confidence)))
+    return alone.unionByName(combined).select(
+        "tokens", confidence.alias("confidence"), (F.col("hits") / total).alias("support"), "token"
     )
-    support = max(mining.min_support, mining.min_count / max(baskets.count(), mining.min_count))
-    model = FPGrowth(minSupport=support, minConfidence=mining.min_confidence).fit(baskets)
-    rules = materialize(
-        model.associationRules.where(F.col("consequent")[0] == BLOCK).select(
-            F.sort_array("antecedent").alias("tokens"), "confidence", "support"
-        )
+
+
+def _add_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
+    return tallies.groupBy(*keys).agg(F.sum("hits").alias("hits"), F.sum("seen").alias("seen"))
+
+
+def _pattern_bases(entries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per wanted ``token``, a tally of each set of commoner wanted ``tokens`` that it came with."""
+    frequencies = wanted.select("token", F.col("seen").alias("frequency"))
+    commonest_first = F.sort_array(F.collect_list(F.struct("frequency", "token")), asc=False)
+    paths = (
+        lookup(entries, "inner", token=frequencies)
+        .groupBy("basket", "hits", "seen")
+        .agg(commonest_first["token"].alias("path"))
+        .select("*", F.posexplode("path").alias("position", "token"))
     )
+    return _add_up(paths, "token", F.slice("path", 1, F.col("position")).alias("tokens"))
 
-    entries = rules.withColumn("token", F.explode("tokens"))
-    shorter = rules.select(F.col("tokens").alias("others"), F.lit(True).alias("is_needless"))
-    frequencies = baskets.select(F.explode("items").alias("token")).groupBy("token").count()
-    return (
-        entries.withColumn("others", F.array_remove("tokens", F.col("token")))
-        .join(shorter, "others", "left")
-        .join(frequencies, "token")
-        .groupBy(*rules.columns)
-        .agg(
-            F.min(F.struct("count", "token"))["token"].alias("token"),
-            F.count("is_needless").alias("needless"),
+
+def _grow(bases: DataFrame, min_hits: int, min_confidence: float) -> DataFrame:
+    """Rules of several tokens, each grown from its rarest ``token``."""
+
+    def rules_of(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        token = key[0].as_py()
+        base = (
+            Tally(tuple(map(intern, row["tokens"])), row["hits"], row["seen"])
+            for batch in batches
+            for row in batch.to_pylist()
         )
-        .where(F.col("needless") == 0)
-        .drop("needless")
+        for rules in batched(grow_rules(token, base, min_hits, min_confidence), RULES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist([{"token": token} | rule._asdict() for rule in rules])
+
+    return (
+        # Bases are small in bytes and large in work, so their partitions must not be coalesced.
+        bases.repartition(task_count(bases.sparkSession), "token")
+        .groupBy("token")
+        .applyInArrow(rules_of, "token string, tokens array<string>, hits long, seen long")
+    )
+
+
+def _minimal(rules: DataFrame) -> DataFrame:
+    """The rules that have no other rule as a part."""
+    postings = rules.select("tokens", F.explode("tokens").alias("token"))
+    needless = (
+        lookup(postings, "inner", token=rules.select("token", F.col("tokens").alias("part")))
+        .where(F.size("part") < F.size("tokens"))
+        .where(F.size(F.array_except("part", "tokens")) == 0)
     )
+    return rules.join(needless.select("tokens").distinct(), "tokens", "left_anti")
 
 
 def match_rules(token_sets: DataFrame, index: DataFrame) -> DataFrame:
