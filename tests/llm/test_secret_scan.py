@@ -19,11 +19,11 @@ KEY = "AKIA" + "MADEUP00" * 2
 PEM = "-----BEGIN RSA PRIVATE KEY-----\nmade-up\n-----END RSA PRIVATE KEY-----"
 
 CASES = {
-    f'😀 ToKeN" = "{HEX}" é': [("assign", HEX), ("hex", HEX)],
+    f'😀 ToKeN" = "{HEX}" é': [("assign", f'ToKeN" = "{HEX}'), ("hex", HEX)],
     "password=short passwd:longer API_KEY='a+b/c=' apikey: token=hidden": [
-        ("assign", "longer"),
-        ("assign", "a+b/c="),
-        ("assign", "token=hidden"),
+        ("assign", "passwd:longer"),
+        ("assign", "API_KEY='a+b/c="),
+        ("assign", "apikey: token=hidden"),
     ],
     "ſecret=lookalike toKen\t=notspace": [],
     f"{KEY} {KEY[:-1]} {KEY.lower()} {HEX[:23]} x{HEX[:24]}": [("access", KEY), ("hex", HEX[:24])],
@@ -129,7 +129,7 @@ def test_findings_equal_a_full_scan(spark, medium_dir):
     found = by_id(queries.secret_findings(spark, medium_dir))
     for row, document in zip(found, stored_rows(medium_dir, "documents"), strict=True):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(plain)
             for match in re.finditer(pattern, document["text"], re.ASCII)
             if len(match[group]) >= least
@@ -140,3 +140,12 @@ def test_findings_equal_a_full_scan(spark, medium_dir):
             listed.count(kind) for kind, *_ in plain
         ]
     assert any(row["spans"] for row in found)
+
+
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    text = f"é password=short token: {HEX}"
+    documents_of(spark, [text]).write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 0, 1)
+    assert row.spans == "assign:17:56,hex:24:56"
+    assert row.base_sha256 == hashlib.sha256(b"assign:17:56,hex:24:56").hexdigest()
