@@ -158,3 +158,10 @@ def test_importances_are_repeatable_shares_that_ignore_constants(spark, tmp_path
 def test_training_without_rows_says_so(spark, no_visits_dir):
     with pytest.raises(ValueError, match="no training rows"):
         models.fit_linear_regression(spark, no_visits_dir)
+
+
+@pytest.mark.parametrize("fit", [mode.fit_forest_classifier, rating.fit_forest_regressor])
+def test_a_forest_stores_no_node_id_per_row_and_tree(spark, fit):
+    rows = spark.range(40).selectExpr("id AS a", "double(id >= 20) AS label")
+    [forest] = fit(TrainingSet(rows, ["a"], leading=[])).pipeline.stages
+    assert len(forest.treeWeights) == 100 and not forest.getCacheNodeIds()
