@@ -29,3 +29,14 @@ def test_lists_meet_their_targets_in_one_shuffle(spark, no_broadcast, capsys):
     scores = evaluation.evaluate_lists(lists, targets, n=2)
     assert "user_id, attraction_id" not in shuffle_keys(scores, capsys)
     assert rows_of(scores)[1] == approx((hybrid.CONTENT, 2, 0.5, 0.25, 0.25, 2))
+
+
+def test_a_blend_shuffles_its_lists_once(spark, capsys):
+    sides = (
+        spark.createDataFrame(rows, ["user_id", "attraction_id", "score"])
+        for rows in ([(1, 5, 4.0), (1, 6, 2.0)], [(1, 6, 10.0), (1, 7, 5.0)])
+    )
+    blended = hybrid.blend(*sides, n=2)
+    assert shuffle_keys(blended, capsys) == ["user_id"]
+    expected = [(1, 6, approx(0.7)), (2, 5, approx(0.6))]
+    assert rows_of(blended, "ranking", "attraction_id", "score") == expected
