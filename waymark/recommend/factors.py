@@ -25,6 +25,9 @@ PILOTS = 512
 RATINGS_PER_BLOCK = 2_000_000
 MIN_BLOCKS = 8
 
+# MLlib frees the shuffle files of past iterations only when it checkpoints the factors.
+CHECKPOINT_INTERVAL = 2
+
 
 def fit_factors(
     ratings: DataFrame,
@@ -61,6 +64,7 @@ def fit_factors(
         alpha=confidence,
         ratingCol="avg_rating",
         seed=SEED,
+        checkpointInterval=CHECKPOINT_INTERVAL,
     )
     blocks = max(ratings.count() // RATINGS_PER_BLOCK, MIN_BLOCKS)
     model = estimator.setNumBlocks(blocks).fit(numbered)
