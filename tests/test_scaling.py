@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from waymark import session
 from waymark.jobs import exploration
+from waymark.operators import sizing
 from waymark.operators.correlation import correlation_matrix
 from waymark.operators.joins import MAX_HOT_KEYS, hot_keys, lookup
 from waymark.operators.ranking import top_per_group, with_position
@@ -233,3 +234,11 @@ def test_panels_of_many_prolific_neighbours_change_no_list(model, request):
     request.getfixturevalue("no_broadcast")
     consulted = collaborative.recommend_collaborative(model.collaborative, users, n=2, long_list=5)
     assert_same_rows(consulted, listed)
+
+
+@pytest.mark.parametrize("tasks", [150, 300])
+def test_a_large_lookup_takes_tasks_in_proportion(skewed, names, no_broadcast, monkeypatch, tasks):
+    monkeypatch.setattr(sizing, "SHUFFLE_TASK_BYTES", sizing.input_bytes(skewed) // tasks)
+    joined = lookup(skewed, key=names)
+    assert joined.rdd.getNumPartitions() == tasks
+    assert_same_rows(joined, skewed.join(names, "key", "left"))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.operators.sizing import fits_broadcast
+from waymark.operators.sizing import fits_broadcast, shuffle_tasks
 from waymark.session import task_count
 from waymark.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def lookup(rows: DataFrame, how: str = "left", **tables: DataFrame) -> DataFrame
     hot = hot_keys(rows, large) if large else {}
     for key, table in tables.items():
         if key in large:
-            rows = salted_join(rows, table, key, hot[key], how)
+            rows = salted_join(rows, table, key, hot[key], how, shuffle_tasks(rows))
         else:
             rows = rows.join(F.broadcast(table), key, how)
     return rows
@@ -53,18 +53,24 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     }
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, hot: list, how: str, tasks: int | None = None
+) -> DataFrame:
     """Join on ``key``, dealing out the rows of hot and null keys among all tasks.
 
     The salt is the partition that a row comes from. It separates even exact copies of a row, and
-    a task that is run again gives its rows the same salt.
+    a task that is run again gives its rows the same salt. Without a number of ``tasks``, Spark
+    chooses it by the compressed size of the rows.
     """
     salts = task_count(rows.sparkSession)
     is_hot = F.col(key).isin(hot)
     salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copies = table.withColumn("_salt", F.explode(every_salt))
-    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    rows, keys = rows.withColumn("_salt", salt), [key, "_salt"]
+    if tasks:
+        rows, copies = rows.repartition(tasks, *keys), copies.repartition(tasks, *keys)
+    return rows.join(copies, keys, how).drop("_salt")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from waymark.session import task_count
 from waymark.sources.scratch import materialize
 
 # Fewer stored bytes than this aren't worth a task.
@@ -58,8 +59,13 @@ def tasks_to_hold(rows: DataFrame, growth: float = 1) -> int:
     return tasks if size < UNKNOWN_BYTES else 0
 
 
+def shuffle_tasks(rows: DataFrame, growth: float = 1) -> int | None:
+    """The tasks for shuffling a large input, or None for one that Spark may deal out itself."""
+    spark, tasks = rows.sparkSession, tasks_to_hold(rows, growth)
+    return max(tasks, task_count(spark)) if tasks > spark.sparkContext.defaultParallelism else None
+
+
 def partition_by(rows: DataFrame, *keys: str, growth: float = 1) -> DataFrame:
     """Shuffle once for all later steps on these keys, into more tasks the larger the input is."""
-    tasks = tasks_to_hold(rows, growth)
-    is_large = tasks > rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks, *keys) if is_large else rows.repartition(*keys)
+    tasks = shuffle_tasks(rows, growth)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
