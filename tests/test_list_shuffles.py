@@ -5,8 +5,8 @@ import re
 from pytest import approx
 
 from tests.compare import rows_of
-from waymark.plans import inputs
-from waymark.recommend import collaborative, evaluation, hybrid
+from waymark.plans import inputs, recommendations
+from waymark.recommend import collaborative, evaluation, expected_rating, hybrid
 
 
 def shuffle_keys(frame, capsys):
@@ -40,3 +40,17 @@ def test_a_blend_shuffles_its_lists_once(spark, capsys):
     assert shuffle_keys(blended, capsys) == ["user_id"]
     expected = [(1, 6, approx(0.7)), (2, 5, approx(0.6))]
     assert rows_of(blended, "ranking", "attraction_id", "score") == expected
+
+
+def test_usual_modes_come_from_the_stored_visits_of_listed_users(spark, sample_dir, monkeypatch):
+    seen, usual_modes = [], expected_rating.usual_modes
+
+    def recording(visits, *traits):
+        seen.append(visits)
+        return usual_modes(visits, *traits)
+
+    monkeypatch.setattr(expected_rating, "usual_modes", recording)
+    recommendations.recommendations_with_predicted_rating(spark, sample_dir)
+    [visits] = seen
+    assert not any("visits.parquet" in name for name in visits.inputFiles())
+    assert set() < set(rows_of(visits, "user_id")) <= set(rows_of(inputs.askers(spark, sample_dir)))
