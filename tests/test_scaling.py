@@ -22,7 +22,7 @@ from waymark.plans import (
     recommendations_sql,
     reports,
 )
-from waymark.recommend import collaborative
+from waymark.recommend import collaborative, reasons
 from waymark.recommend.hybrid import fit_recommender
 from waymark.recommend.lists import describe_recommendations
 from waymark.recommend.serving import answer_requests
@@ -242,3 +242,13 @@ def test_a_large_lookup_takes_tasks_in_proportion(skewed, names, no_broadcast, m
     joined = lookup(skewed, key=names)
     assert joined.rdd.getNumPartitions() == tasks
     assert_same_rows(joined, skewed.join(names, "key", "left"))
+
+
+def test_only_prolific_neighbours_are_asked_entry_by_entry(model, monkeypatch, capsys):
+    lists = model.content.history.selectExpr("user_id", "attraction_id", "1 AS ranking")
+    whole = reasons.explain_recommendations(model, lists)
+    assert "cell#" not in plan_of(whole, capsys)
+    monkeypatch.setattr(reasons, "LONG_LIST", 5)
+    singly, expected = reasons.explain_recommendations(model, lists), whole.toArrow()
+    assert "cell#" in plan_of(singly, capsys) and expected["supporter_count"].to_numpy().any()
+    assert_same_rows(singly, expected)
