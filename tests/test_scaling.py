@@ -252,3 +252,21 @@ def test_only_prolific_neighbours_are_asked_entry_by_entry(model, monkeypatch, c
     singly, expected = reasons.explain_recommendations(model, lists), whole.toArrow()
     assert "cell#" in plan_of(singly, capsys) and expected["supporter_count"].to_numpy().any()
     assert_same_rows(singly, expected)
+
+
+def test_a_recommender_selects_its_active_visits_once(spark, worked_dir, monkeypatch, no_broadcast):
+    seen, select = spark.sparkContext.accumulator(0), collaborative.active_interactions
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def watched(visits, support):
+        return select(visits, support).mapInArrow(counting, visits.schema)
+
+    monkeypatch.setattr(collaborative, "active_interactions", watched)
+    monkeypatch.setattr(collaborative, "nearest_users", lambda ratings, _: ratings)
+    visits = materialize(inputs.valid(spark, worked_dir).dropna(subset=collaborative.PAIR))
+    collaborative.fit_collaborative(visits, support=collaborative.Support(1, 1))
+    assert 0 < seen.value == visits.count()
