@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from waymark.operators.sizing import UNKNOWN_BYTES, input_bytes
 from waymark.session import in_parallel
 from waymark.sources import schemas
 from waymark.sources.folders import Folder
@@ -19,6 +20,9 @@ CSV_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"',
 # Values may hold line breaks, so a CSV file cannot be split and must suit a single task.
 ROWS_PER_CSV_FILE = 1_000_000
 
+# CSV is some ten times as large as the stored rows. Beyond this many of their bytes it is gzipped.
+PLAIN_CSV_BYTES = 32 * 2**20
+
 
 class Master(NamedTuple):
     """The master rows, and the vocabularies that their label codes come from."""
@@ -67,9 +71,14 @@ def load_master(workspace: Folder) -> Master:
 
 
 def write_master_csv(rows: DataFrame, folder: Folder) -> None:
-    """Write master rows as CSV in a folder. Null is an empty field, and empty text is ``""``."""
-    rows.write.mode("overwrite").options(
+    """Write master rows as CSV in a folder. Null is an empty field, and empty text is ``""``.
+
+    The files of a large master are ``.csv.gz``, with the same text inside.
+    """
+    is_large = PLAIN_CSV_BYTES < input_bytes(rows) < UNKNOWN_BYTES
+    rows.write.mode("overwrite").option("zlib.compress.level", "BEST_SPEED").options(
         **CSV_DIALECT,
+        compression="gzip" if is_large else "none",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_CSV_FILE,
