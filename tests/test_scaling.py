@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from waymark import session
-from waymark.jobs import exploration
+from waymark.jobs import exploration, training
 from waymark.operators import sizing
 from waymark.operators.correlation import correlation_matrix
 from waymark.operators.joins import MAX_HOT_KEYS, hot_keys, lookup
@@ -270,3 +270,15 @@ def test_a_recommender_selects_its_active_visits_once(spark, worked_dir, monkeyp
     visits = materialize(inputs.valid(spark, worked_dir).dropna(subset=collaborative.PAIR))
     collaborative.fit_collaborative(visits, support=collaborative.Support(1, 1))
     assert 0 < seen.value == visits.count()
+
+
+def test_the_leakage_check_stores_no_id_a_second_time(spark, odd_dir, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.extend(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(training, "materialize", recording)
+    training.rating_leakage_check(inputs.master(spark, odd_dir).rows)
+    assert "user_avg_rating" in stored and not any(name.endswith("_id") for name in stored)

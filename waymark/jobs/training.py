@@ -121,9 +121,14 @@ def rating_leakage_check(master: DataFrame) -> DataFrame:
         predicted = rating.predict_ratings(model, held_out_rows(rows))
         return predicted.select(F.lit(variant).alias("variant"), "rating", "predicted_rating")
 
+    def leak_free() -> DataFrame:
+        # Ids make up most of a stored row, so each goes as soon as it has served.
+        rows = leak_free_stats(examples.drop("transaction_id"))
+        return materialize(rows.drop("user_id", "attraction_id"))
+
     variants = [
         lambda: predictions("all_rows", examples),
-        lambda: predictions("train_only", materialize(leak_free_stats(examples))),
+        lambda: predictions("train_only", leak_free()),
     ]
     both = union_all(in_parallel(master.sparkSession, variants))
     return metrics.regression_metrics(both, "variant")
