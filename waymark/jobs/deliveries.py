@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from waymark.jobs.preparation import rebuild_master
 from waymark.operators.deliveries import DELIVERY_ORDER, change_outcomes, latest_deliveries, upsert
 from waymark.operators.joins import union_all
+from waymark.operators.sizing import partition_by
 from waymark.session import in_parallel
 from waymark.sources.folders import Folder
 from waymark.sources.inbox import scan_dataset_files
@@ -98,7 +99,8 @@ def refresh_master(tables: Tables, inbox: DataFrame, workspace: Folder) -> Maste
     """
     old, saved = master_folder(workspace), load_master(workspace).rows.select(VISITS.names)
     if not old.has(WITHOUT_COPIES):
-        saved = saved.distinct()
+        # Copies share their id, so one shuffle serves for dropping them and for the upsert.
+        saved = partition_by(saved, "transaction_id").distinct()
     changes = delivered_changes(inbox, ["visits", "users", "attractions"], workspace)
 
     def merged(name: str) -> DataFrame:
