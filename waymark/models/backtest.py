@@ -11,15 +11,16 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waymark.functions.ratings import clip_rating
 from waymark.operators.features import RATING_FEATURES, RATING_TARGET, feature_array
-from waymark.operators.joins import lookup
+from waymark.operators.joins import hot_keys
 from waymark.operators.metrics import regression_figures
+from waymark.operators.sizing import partition_by
 from waymark.operators.tallies import tally
-from waymark.sources.scratch import materialize, materialize_all
+from waymark.sources.scratch import materialize
 
 # The mean rating of a user or an attraction without earlier visits.
 FIRST_GUESS = 4.0
@@ -62,28 +63,43 @@ class Moments(NamedTuple):
         return np.append(weights, self.mean[-1] - weights @ self.mean[:-1]).tolist()
 
 
+def _with_history(rows: DataFrame, master: DataFrame, entity: str, hot: list) -> DataFrame:
+    """Add one entity's earlier statistics. Rows of ``hot`` ids are dealt out and look theirs up."""
+    key, months = f"{entity}_id", ["visit_year", "visit_month"]
+
+    def earlier(*keys: str) -> WindowSpec:
+        month = F.col("visit_year") * 12 + F.col("visit_month")
+        return Window.partitionBy(*keys).orderBy(month).rangeBetween(Window.unboundedPreceding, -1)
+
+    is_dealt = F.col(key).isin(hot) | F.isnull(key)
+    salt = F.when(is_dealt, F.spark_partition_id()).otherwise(0)
+    count, total = (figure("rating").over(earlier(key, "_salt")) for figure in (F.count, F.sum))
+    # There is one row per hot id and month.
+    history = tally(master.where(F.col(key).isin(hot)), key, *months).withColumns(
+        {name: F.sum(name).over(earlier(key)) for name in ("visit_count", "rating_sum")}
+    )
+    both = (
+        partition_by(rows.withColumn("_salt", salt), key, "_salt")
+        .withColumns({"_count": count, "_total": total})
+        .join(F.broadcast(materialize(history)), [key, *months], "left")
+    )
+    count = F.when(is_dealt, F.col("visit_count")).otherwise(F.col("_count"))
+    total = F.when(is_dealt, F.col("rating_sum")).otherwise(F.col("_total"))
+    return both.select(
+        *rows.columns,
+        F.coalesce(count, F.lit(0)).alias(f"{entity}_visit_count"),
+        F.coalesce(F.try_divide(total, count), F.lit(FIRST_GUESS)).alias(f"{entity}_avg_rating"),
+    )
+
+
 def with_earlier_stats(master: DataFrame) -> DataFrame:
     """Replace each row's user and attraction statistics by those of strictly earlier months."""
     entities = ("user", "attraction")
-
-    def moment(entity: str) -> Column:
-        month = F.format_string(":%d:%d", "visit_year", "visit_month")
-        return F.concat(F.col(f"{entity}_id").cast("string"), month).alias(f"{entity}_moment")
-
-    def history(entity: str) -> DataFrame:
-        in_time = Window.partitionBy(f"{entity}_id").orderBy("visit_year", "visit_month")
-        count, total = (F.sum(c).over(in_time) - F.col(c) for c in ("visit_count", "rating_sum"))
-        return tally(master, f"{entity}_id", "visit_year", "visit_month").select(
-            moment(entity),
-            count.alias(f"{entity}_visit_count"),
-            F.try_divide(total, count).alias(f"{entity}_avg_rating"),
-        )
-
-    unseen = {f"{e}_visit_count": 0 for e in entities}
-    unseen |= {f"{e}_avg_rating": FIRST_GUESS for e in entities}
-    histories = {rows.columns[0]: rows for rows in materialize_all(*map(history, entities))}
-    rows = master.drop(*unseen).select("*", *map(moment, entities))
-    return lookup(rows, **histories).fillna(unseen).select(master.columns)
+    hot = hot_keys(master, [f"{entity}_id" for entity in entities])
+    rows = master.drop(*(f"{e}_{name}" for e in entities for name in ("visit_count", "avg_rating")))
+    for entity in entities:
+        rows = _with_history(rows, master, entity, hot[f"{entity}_id"])
+    return rows.select(master.columns)
 
 
 def _by_year(values: Mapping[int, object], kind: str) -> Column:
@@ -118,10 +134,8 @@ def backtest_rating_model(master: DataFrame) -> DataFrame:
     The model's figures are null if the features that vary in training are linearly dependent.
     ``baseline_rmse`` is that of always predicting the mean training rating.
     """
-    examples = materialize(
-        with_earlier_stats(master).select(
-            "visit_year", RATING_TARGET, "user_visit_count", feature_array(COLUMNS).alias("values")
-        )
+    examples = materialize(with_earlier_stats(master).select(*COLUMNS)).select(
+        "visit_year", RATING_TARGET, "user_visit_count", feature_array(COLUMNS).alias("values")
     )
     yearly = _yearly_moments(examples)
     earlier = dict(zip(list(yearly)[1:], accumulate(yearly.values(), Moments.merge)))
