@@ -165,3 +165,14 @@ def test_a_forest_stores_no_node_id_per_row_and_tree(spark, fit):
     rows = spark.range(40).selectExpr("id AS a", "double(id >= 20) AS label")
     [forest] = fit(TrainingSet(rows, ["a"], leading=[])).pipeline.stages
     assert len(forest.treeWeights) == 100 and not forest.getCacheNodeIds()
+
+
+def test_the_logistic_model_gets_all_rows_in_bounded_partitions(spark, monkeypatch):
+    rows = spark.range(2000, numPartitions=2).selectExpr("id % 900 AS a", "double(id % 2) AS label")
+    train = TrainingSet(rows, ["a"], leading=[])
+    monkeypatch.setattr("waymark.models.predictor.VECTORS_PER_TASK", 250)
+    monkeypatch.setattr(mode.LogisticRegression, "fit", lambda _, vectors: vectors)
+    [given] = mode.fit_logistic_classifier(train).pipeline.stages
+    parts = given.rdd.glom().collect()
+    assert max(map(len, parts)) < 300
+    assert sorted((row.features[0], row.label) for part in parts for row in part) == rows_of(rows)
