@@ -66,11 +66,15 @@ def active_core(visits: DataFrame, support: Support = MIN_SUPPORT) -> DataFrame:
         stored = materialize(counts.select(key, "visit_count").observe(seen, leaving))
         return stored, seen.get["leaving"] or 0
 
-    pairs = materialize(pair_tallies(active_interactions(visits, support)))
+    # Few visits repeat a pair, so merging them would take a hash table as large as the visits.
+    weight = F.col("visit_count") if "rating_sum" in visits.columns else F.lit(1)
+    active = active_interactions(visits, support)
+    pairs = materialize(active.select(*PAIR, weight.alias("visit_count")))
+    total = F.sum("visit_count").alias("visit_count")
     counts, leaving = {}, {}
     for key in PAIR:
-        counts[key], leaving[key] = store_counts(key, tally(pairs, key))
-    size, gone = tally(pairs).first().visit_count, 0
+        counts[key], leaving[key] = store_counts(key, pairs.groupBy(key).agg(total))
+    size, gone = pairs.agg(total).first().visit_count, 0
     while any(leaving.values()):
         key, other = sorted(PAIR, key=leaving.get, reverse=True)
         dropped = materialize(counts[key].where(is_short(key)))
