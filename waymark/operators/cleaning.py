@@ -58,6 +58,12 @@ def _requirements(ranges: Ranges) -> dict[str, Column]:
     }
 
 
+def visits_in_range(visits: DataFrame, ranges: Ranges = VALID_RANGES) -> DataFrame:
+    """The visits that are valid if their mode is known."""
+    checks = (holds for reason, holds in _requirements(ranges).items() if reason != "missing_mode")
+    return visits.where(reduce(operator.and_, checks))
+
+
 def valid_visits(
     visits: DataFrame, visit_modes: DataFrame, ranges: Ranges = VALID_RANGES
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from waymark.operators.cleaning import (
     complete_visits,
     fill_missing,
     valid_visits,
+    visits_in_range,
     with_seasons,
 )
 from waymark.operators.dimensions import resolve_geography
@@ -82,7 +83,8 @@ def build_master(tables: Tables, ranges: Ranges = VALID_RANGES) -> Master:
 
     The visits are tallied per user and per attraction once. The vocabularies come from those
     tallies, and the statistics reach the visits in the same joins as the users and attractions
-    themselves. However large the tables are, whole visits are shuffled at most twice.
+    themselves. However large the tables are, whole visits are shuffled at most twice, and without
+    any text: even the mode gets its name afterwards.
     """
     valid = valid_visits(tables.visits, tables.visit_modes, ranges)
     calendar, users, attractions = materialize_all(
@@ -95,7 +97,9 @@ def build_master(tables: Tables, ranges: Ranges = VALID_RANGES) -> Master:
     with_stats = replace(
         tables, users=as_stats(users, "user"), attractions=as_stats(attractions, "attraction")
     )
-    rows = apply_encoding(complete_visits(spread(valid), with_stats), vocabularies)
+    in_range = spread(visits_in_range(tables.visits, ranges))
+    rows = valid_visits(complete_visits(in_range, with_stats), tables.visit_modes, ranges)
+    rows = apply_encoding(rows, vocabularies)
     return Master(rows.select(schemas.MASTER.names), vocabularies)
 
 
